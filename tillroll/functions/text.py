@@ -99,7 +99,8 @@ def split_record(c: Column | str) -> Column:
     every field in linear time.  The extra quote is then taken off the first
     field again.
     """
-    line = F.rtrim(_col(c), F.lit(","))
+    original = _col(c)
+    line = F.rtrim(original, F.lit(","))
     odd = (quote_count(line) % 2) == 1
     balanced = F.when(odd, F.concat(F.lit('"'), line)).otherwise(line)
     found = F.regexp_extract_all(balanced, F.lit(BALANCED_FIELD), 1)
@@ -107,10 +108,12 @@ def split_record(c: Column | str) -> Column:
     n = F.greatest(F.size(found) - 1, F.lit(1))
     fields = F.slice(found, 1, n)
     first = F.element_at(fields, 1)
-    return F.when(
-        odd,
-        F.concat(F.array(first.substr(F.lit(2), F.length(first))), F.slice(fields, 2, n)),
-    ).otherwise(fields)
+    only_commas = (line == "") & (original != "")
+    return (
+        F.when(only_commas, F.array().cast("array<string>"))
+        .when(odd, F.concat(F.array(first.substr(F.lit(2), F.length(first))), F.slice(fields, 2, n)))
+        .otherwise(fields)
+    )
 
 
 def java_double_text(c: Column | str) -> Column:
