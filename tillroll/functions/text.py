@@ -89,33 +89,66 @@ def quote_count(c: Column | str) -> Column:
     return F.length(v) - F.length(F.replace(v, F.lit('"'), F.lit("")))
 
 
-def split_record(c: Column | str) -> Column:
-    """Split a CSV line into fields, keeping quotes inside the fields.
+def balance_quotes(line: Column | str) -> Column:
+    """Put a ``"`` in front of a line holding an odd number of quotes.
+
+    A comma separates two fields when an even number of ``"`` follows it up
+    to the end of the line.  With the extra quote in front, that is exactly a
+    comma outside a balanced ``"..."`` run, so the fields can be found by one
+    left-to-right scan.  Trailing commas are removed first: they always
+    separate, and trailing empty fields are dropped anyway.
+    """
+    trimmed = F.rtrim(_col(line), F.lit(","))
+    return F.when((quote_count(trimmed) % 2) == 1, F.concat(F.lit('"'), trimmed)).otherwise(trimmed)
 
-    A comma separates two fields only when an even number of ``"`` follows it
-    up to the end of the line; trailing empty fields are dropped.  That rule
-    is the usual quote-balanced split once a ``"`` is put in front of lines
-    holding an odd number of quotes, so one left-to-right regex scan finds
-    every field in linear time.  The extra quote is then taken off the first
-    field again.
+
+def scan_fields(balanced: Column | str) -> Column:
+    """Raw field matches of a quote-balanced line.
+
+    Lines without quotes, the large majority, are split at every comma.
+    Lines with quotes are scanned with a regex of possessive quantifiers,
+    linear in the line length, which reports one extra empty match at the
+    end of the line.
+    """
+    b = _col(balanced)
+    return F.when(b.contains('"'), F.regexp_extract_all(b, F.lit(BALANCED_FIELD), 1)).otherwise(
+        F.split(b, ",", -1)
+    )
+
+
+def finish_fields(found: Column | str, balanced: Column | str, line: Column | str) -> Column:
+    """Turn the raw matches of ``scan_fields`` into the record's fields.
+
+    For scanned lines: drops the final empty match and takes the added quote
+    off the first field again.  A non-empty line of only commas has no
+    fields at all.
     """
-    original = _col(c)
-    line = F.rtrim(original, F.lit(","))
-    odd = (quote_count(line) % 2) == 1
-    balanced = F.when(odd, F.concat(F.lit('"'), line)).otherwise(line)
-    found = F.regexp_extract_all(balanced, F.lit(BALANCED_FIELD), 1)
-    # The scan reports one empty match at the very end of a non-empty line.
+    found, balanced, line = _col(found), _col(balanced), _col(line)
     n = F.greatest(F.size(found) - 1, F.lit(1))
     fields = F.slice(found, 1, n)
     first = F.element_at(fields, 1)
-    only_commas = (line == "") & (original != "")
+    added_quote = F.length(balanced) > F.length(F.rtrim(line, F.lit(",")))
+    only_commas = (balanced == "") & (line != "")
     return (
         F.when(only_commas, F.array().cast("array<string>"))
-        .when(odd, F.concat(F.array(first.substr(F.lit(2), F.length(first))), F.slice(fields, 2, n)))
+        .when(~balanced.contains('"'), found)
+        .when(added_quote, F.concat(F.array(first.substr(F.lit(2), F.length(first))), F.slice(fields, 2, n)))
         .otherwise(fields)
     )
 
 
+def split_record(c: Column | str) -> Column:
+    """Split a CSV line into fields, keeping quotes inside the fields.
+
+    A comma separates two fields only when an even number of ``"`` follows it
+    up to the end of the line; trailing empty fields are dropped.  This
+    single-expression form is for small inputs and tests; ``split_fields``
+    in the operators evaluates each step once per line.
+    """
+    balanced = balance_quotes(c)
+    return finish_fields(scan_fields(balanced), balanced, c)
+
+
 def java_double_text(c: Column | str) -> Column:
     """Render a double as Java's ``Double.toString`` does (15.0, 548.4, 1.0E7)."""
     return _col(c).cast("string")

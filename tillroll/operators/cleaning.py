@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import (
+    balance_quotes,
     decode_utf8,
-    split_record,
+    finish_fields,
+    scan_fields,
     strip,
     strip_start,
     to_double,
@@ -49,18 +51,31 @@ def decode_lines(lines: DataFrame, column: str = "line") -> DataFrame:
 
 
 def drop_headers(df: DataFrame, column: str = "value") -> DataFrame:
-    """Drop every line that starts with the header prefix (case-sensitive)."""
-    return df.where(~F.col(column).startswith(HEADER_PREFIX))
+    """Drop every line that starts with the header prefix (case-sensitive).
+
+    Works on text or on raw line bytes.  The prefix is ASCII, and decoding
+    keeps ASCII bytes as they are and never turns invalid bytes into ASCII,
+    so testing the raw bytes gives the same answer as testing the decoded
+    text, without decoding lines that are dropped anyway.
+    """
+    return df.where(~F.col(column).cast("string").startswith(HEADER_PREFIX))
 
 
 def split_fields(df: DataFrame, column: str = "value") -> DataFrame:
-    """Add ``fields``: the line split at commas outside quoted text.
+    """Add ``fields``: the line split at commas that precede an even number
+    of quotes.
 
-    The split sits under a one-element ``explode`` so that filters on the
-    fields cannot be pushed below it and re-run the split once per use.
+    Each step runs once per line.  The regex scan sits in a one-element
+    ``explode``: a generator output is not inlined into later expressions,
+    so filters and projections on the fields reuse the scanned array instead
+    of re-running the scan once per use.
     """
-    rest = [c for c in df.columns]
-    return df.select(*rest, F.explode(F.array(split_record(column))).alias("fields"))
+    rest = list(df.columns)
+    balanced = df.select(*rest, balance_quotes(column).alias("_balanced"))
+    scanned = balanced.select(
+        *rest, "_balanced", F.explode(F.array(scan_fields("_balanced"))).alias("_found")
+    )
+    return scanned.select(*rest, finish_fields("_found", "_balanced", column).alias("fields"))
 
 
 def drop_short_records(df: DataFrame) -> DataFrame:
@@ -88,7 +103,7 @@ def normalize_staged(df: DataFrame) -> DataFrame:
     every field is stripped and the description loses one enclosing pair of
     quotes.  Repeated rows stay.
     """
-    kept = df.where(~F.coalesce(F.col("invoice_no"), F.lit("")).startswith(HEADER_PREFIX))
+    kept = df.where(F.col("invoice_no").isNull() | ~F.col("invoice_no").startswith(HEADER_PREFIX))
     stripped = kept.select(
         *[strip(F.coalesce(F.col(name), F.lit(""))).alias(name) for name in FIELDS]
     )

@@ -32,9 +32,30 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
 
 
+def spread_input(df: DataFrame, key: str | None = None) -> DataFrame:
+    """Spread a coarse batch input over every core of the session.
+
+    A small file with a single row group is read by one task, which leaves
+    the rest of the cluster idle while that task parses every line.  When
+    the scan yields fewer partitions than the session's default parallelism,
+    the rows are hash-partitioned (by ``key``, else by all columns, so the
+    placement is the same on every retry).  A large input already has more
+    partitions than cores and is returned untouched, with no shuffle.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    cols = [key] if key and key in df.columns else df.columns
+    return df.repartition(target, *cols)
+
+
 def scan_transactions(lines: DataFrame) -> DataFrame:
     """One row per non-header line with ``value`` text and split ``fields``."""
-    return lines.transform(decode_lines).transform(drop_headers).transform(split_fields)
+    column = "line" if "line" in lines.columns else "value"
+    spread = spread_input(lines.select(*[c for c in ("line_id", column) if c in lines.columns]), "line_id")
+    return drop_headers(spread, column).transform(decode_lines, column).transform(split_fields)
 
 
 def read_transactions(lines: DataFrame) -> DataFrame:
@@ -54,7 +75,7 @@ def read_transactions(lines: DataFrame) -> DataFrame:
 
 def read_staged(staged: DataFrame) -> DataFrame:
     """Transactions table from line items already loaded into text columns."""
-    return normalize_staged(staged)
+    return normalize_staged(spread_input(staged))
 
 
 def ingest_transactions(lines: DataFrame, output_path: str | None = None) -> DataFrame:
