@@ -19,10 +19,19 @@ ORDERED = {"staged_sales_per_country", "staged_most_sold_products", "staged_most
            "saved_totals_rankings"}
 
 
+class Approx(float):
+    """A float that equals another within the rounding of a reordered sum."""
+
+    def __eq__(self, other):
+        if isinstance(other, float) and math.isnan(other):
+            return math.isnan(self)
+        return isinstance(other, float) and math.isclose(self, other, rel_tol=1e-12, abs_tol=1e-9)
+
+    __hash__ = float.__hash__
+
+
 def _norm(v):
-    if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, 6)
-    return v
+    return Approx(v) if isinstance(v, float) else v
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
