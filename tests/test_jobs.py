@@ -145,3 +145,22 @@ def test_ingest_writes_table(spark, lines, out_dir):
     written = t.ingest_transactions(lines, out)
     assert written.count() == read_transactions(lines).count()
     assert written.columns[0] == "line_id"
+
+
+def test_command_line_rejects_unknown_names(tmp_path):
+    from tillroll.__main__ import main
+
+    target = tmp_path / "out"
+    assert main(["nosuchreport", "lines.parquet", str(target)]) == 1
+    assert main(["", "lines.parquet", str(target)]) == 1
+    assert main(["salespercountry"]) == 2
+    assert not target.exists()
+
+
+def test_command_line_runs_a_report(spark, data_dir, tmp_path):
+    from tillroll.__main__ import main
+
+    lines = str(data_dir / "sf0.001" / "retail_csv_lines.parquet")
+    assert main(["mostactivecustomers", lines, str(tmp_path / "run")]) == 0
+    assert (tmp_path / "run" / "most_active_customers" / "_SUCCESS").exists()
+    assert main(["mostactivecustomers", lines, str(tmp_path / "run")]) == 1
