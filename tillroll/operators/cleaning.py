@@ -75,7 +75,9 @@ def split_fields(df: DataFrame, column: str = "value") -> DataFrame:
     scanned = balanced.select(
         *rest, "_balanced", F.explode(F.array(scan_fields("_balanced"))).alias("_found")
     )
-    return scanned.select(*rest, finish_fields("_found", "_balanced", column).alias("fields"))
+    return scanned.select(
+        *rest, F.explode(F.array(finish_fields("_found", "_balanced", column))).alias("fields")
+    )
 
 
 def drop_short_records(df: DataFrame) -> DataFrame:
@@ -84,11 +86,15 @@ def drop_short_records(df: DataFrame) -> DataFrame:
 
 
 def project_fields(df: DataFrame) -> DataFrame:
-    """Pick the eight fields by position and strip their ends."""
+    """Pick the eight fields by position and strip their ends.
+
+    The stripped fields come out of a one-row ``inline`` so that later
+    filters read them as plain columns instead of re-deriving each one from
+    the array wherever it is used.
+    """
     keep = [F.col("line_id")] if "line_id" in df.columns else []
-    return df.select(
-        *keep, *[strip(F.get("fields", i)).alias(name) for i, name in enumerate(FIELDS)]
-    )
+    record = F.struct(*[strip(F.get("fields", i)).alias(name) for i, name in enumerate(FIELDS)])
+    return df.select(*keep, F.inline(F.array(record)))
 
 
 def unquote_description(df: DataFrame) -> DataFrame:

@@ -10,14 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.aggregates import (
-    MOST_ACTIVE_CUSTOMERS,
-    MOST_SOLD_PRODUCTS,
-    REPORTS,
-    SALES_PER_COUNTRY,
-    report_totals,
-    survives_output,
-)
+from tillroll.operators.aggregates import REPORTS, report_totals, survives_output
 from tillroll.operators.cleaning import label_is_printable, parse_measures
 from tillroll.operators.ordering import top_n
 from tillroll.plans.reports import most_active_customers, most_sold_products
@@ -87,17 +80,28 @@ def anonymous_share(tx: DataFrame) -> DataFrame:
     )
 
 
-def approx_customer_count(tx: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Estimated number of distinct known customers (HyperLogLog++).
+def customer_sketch(tx: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """One HyperLogLog sketch (binary) of the customer ids the ranking prints.
 
-    Counts the customer ids the customer ranking would print: non-empty and
-    free of tabs.  Each task keeps a fixed-size sketch, so memory does not
-    grow with the number of customers; ``relative_error`` is the sketch's
-    standard error (1% by default).
+    Sketches merge: per-day or per-feed sketches can be stored and combined
+    later with ``hll_union_agg`` without re-reading the lines.
     """
     ids = tx.select("customer_id").where((F.col("customer_id") != "") & label_is_printable("customer_id"))
-    return ids.agg(
-        F.approx_count_distinct("customer_id", relative_error).cast("double").alias("customers_estimate")
+    return ids.agg(F.hll_sketch_agg("customer_id", lg_config_k).alias("sketch"))
+
+
+def approx_customer_count(tx: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated number of distinct known customers.
+
+    Counts the customer ids the customer ranking would print: non-empty and
+    free of tabs.  Each task keeps a HyperLogLog sketch of ``2**lg_config_k``
+    slots (16 KiB at the default 14, about 0.8% standard error), so memory
+    does not grow with the number of customers and small counts are exact.
+    The sketch is a binary buffer, so the parsing stage keeps whole-stage
+    code generation.
+    """
+    return customer_sketch(tx, lg_config_k).select(
+        F.coalesce(F.hll_sketch_estimate("sketch"), F.lit(0)).cast("double").alias("customers_estimate")
     )
 
 
@@ -112,11 +116,9 @@ def top_n_customers(tx: DataFrame, n: int = 5) -> DataFrame:
 
 
 __all__ = [
-    "MOST_ACTIVE_CUSTOMERS",
-    "MOST_SOLD_PRODUCTS",
-    "SALES_PER_COUNTRY",
     "anonymous_share",
     "approx_customer_count",
+    "customer_sketch",
     "run_summary",
     "top_n_customers",
     "top_n_products",
