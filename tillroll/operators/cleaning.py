@@ -86,15 +86,9 @@ def drop_short_records(df: DataFrame) -> DataFrame:
 
 
 def project_fields(df: DataFrame) -> DataFrame:
-    """Pick the eight fields by position and strip their ends.
-
-    The stripped fields come out of a one-row ``inline`` so that later
-    filters read them as plain columns instead of re-deriving each one from
-    the array wherever it is used.
-    """
+    """Pick the eight fields by position and strip their ends."""
     keep = [F.col("line_id")] if "line_id" in df.columns else []
-    record = F.struct(*[strip(F.get("fields", i)).alias(name) for i, name in enumerate(FIELDS)])
-    return df.select(*keep, F.inline(F.array(record)))
+    return df.select(*keep, *[strip(F.get("fields", i)).alias(name) for i, name in enumerate(FIELDS)])
 
 
 def unquote_description(df: DataFrame) -> DataFrame:
@@ -110,25 +104,36 @@ def normalize_staged(df: DataFrame) -> DataFrame:
     quotes.  Repeated rows stay.
     """
     kept = df.where(F.col("invoice_no").isNull() | ~F.col("invoice_no").startswith(HEADER_PREFIX))
-    stripped = kept.select(
-        *[strip(F.coalesce(F.col(name), F.lit(""))).alias(name) for name in FIELDS]
-    )
+    stripped = kept.select(*[strip(F.coalesce(F.col(name), F.lit(""))).alias(name) for name in FIELDS])
     return unquote_description(stripped)
 
 
+def narrow(df: DataFrame, *columns: str) -> DataFrame:
+    """Keep only ``columns``, each computed once.
+
+    Catalyst copies a column's defining expression into every filter that
+    reads it, so a stripped or unquoted field would be derived again for
+    each condition.  Passing the columns through a one-row ``inline`` makes
+    them plain values for everything above, and the scan below still reads
+    only the columns listed.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in columns]))))
+
+
 def parse_measures(df: DataFrame) -> DataFrame:
     """Add typed ``qty`` (double), ``units`` (int) and ``price`` (double).
 
     A value that is empty or not a number in Java syntax becomes NULL and the
-    row stays, so each report can apply its own validation.
+    row stays, so each report can apply its own validation.  Only the
+    columns present are typed.
     """
-    return df.withColumns(
-        {
-            "qty": to_double("quantity"),
-            "units": to_int("quantity"),
-            "price": to_double("unit_price"),
-        }
-    )
+    typed = {}
+    if "quantity" in df.columns:
+        typed["qty"] = to_double("quantity")
+        typed["units"] = to_int("quantity")
+    if "unit_price" in df.columns:
+        typed["price"] = to_double("unit_price")
+    return df.withColumns(typed)
 
 
 def drop_blank_keys(df: DataFrame, key: str) -> DataFrame:

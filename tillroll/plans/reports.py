@@ -16,6 +16,7 @@ from tillroll.operators.cleaning import (
     drop_blank_keys,
     exclude_returns,
     line_revenue,
+    narrow,
     parse_measures,
 )
 from tillroll.operators.ordering import order_by_key, order_by_measure
@@ -23,7 +24,7 @@ from tillroll.operators.ordering import order_by_key, order_by_measure
 
 def sales_rows(tx: DataFrame) -> DataFrame:
     """Lines that reach the country grouping, with their ``revenue``."""
-    m = tx.transform(parse_measures)
+    m = narrow(tx, "country", "quantity", "unit_price").transform(parse_measures)
     valid = drop_blank_keys(m, "country").where("qty IS NOT NULL AND price IS NOT NULL")
     return line_revenue(valid).select("country", "revenue")
 
@@ -44,7 +45,7 @@ def sales_per_country(tx: DataFrame) -> DataFrame:
 
 def product_units(tx: DataFrame) -> DataFrame:
     """Gross units per exact description, before label clean-up."""
-    m = tx.transform(parse_measures)
+    m = narrow(tx, "description", "quantity").transform(parse_measures)
     valid = exclude_returns(drop_blank_keys(m, "description"))
     return units_by(valid, "description")
 
@@ -62,7 +63,7 @@ def most_sold_products(tx: DataFrame) -> DataFrame:
 
 def customer_lines(tx: DataFrame) -> DataFrame:
     """Line items per exact customer id, before label clean-up."""
-    return line_count_by(drop_blank_keys(tx, "customer_id"), "customer_id")
+    return line_count_by(drop_blank_keys(narrow(tx, "customer_id"), "customer_id"), "customer_id")
 
 
 def most_active_customers(tx: DataFrame) -> DataFrame:
