@@ -99,7 +99,8 @@ def balance_quotes(line: Column | str) -> Column:
     separate, and trailing empty fields are dropped anyway.
     """
     trimmed = F.rtrim(_col(line), F.lit(","))
-    return F.when((quote_count(trimmed) % 2) == 1, F.concat(F.lit('"'), trimmed)).otherwise(trimmed)
+    odd = trimmed.contains('"') & ((quote_count(trimmed) % 2) == 1)
+    return F.when(odd, F.concat(F.lit('"'), trimmed)).otherwise(trimmed)
 
 
 def scan_fields(balanced: Column | str) -> Column:
