@@ -164,3 +164,19 @@ def test_command_line_runs_a_report(spark, data_dir, tmp_path):
     assert main(["mostactivecustomers", lines, str(tmp_path / "run")]) == 0
     assert (tmp_path / "run" / "most_active_customers" / "_SUCCESS").exists()
     assert main(["mostactivecustomers", lines, str(tmp_path / "run")]) == 1
+
+
+@pytest.mark.parametrize("content", [[], ["InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"]])
+def test_jobs_on_input_without_records(spark, out_dir, content):
+    lines = spark.createDataFrame([(i, bytearray(s.encode())) for i, s in enumerate(content)], "line_id long, line binary")
+    assert t.sales_per_country_job(lines, os.path.join(out_dir, "s")).count() == 0
+    assert t.most_sold_products_job(lines, os.path.join(out_dir, "p")).count() == 0
+    assert t.most_active_customers_job(lines, os.path.join(out_dir, "c")).count() == 0
+    assert t.all_reports_one_pass(lines, os.path.join(out_dir, "all")).count() == 0
+    for name in ("sales_per_country", "most_sold_products", "most_active_customers"):
+        assert os.path.exists(os.path.join(out_dir, "all", name, "_SUCCESS"))
+    summary = {r.report: tuple(r)[1:] for r in t.run_summary(lines).collect()}
+    assert summary == {name: (len(content), len(content), 0)
+                       for name in ("sales_per_country", "most_sold_products", "most_active_customers")}
+    tally = spark.createDataFrame([], "folder string, line string")
+    assert t.rank_saved_totals(tally, os.path.join(out_dir, "ranked")).count() == 0

@@ -29,7 +29,9 @@ from tillroll.plans.reports import country_revenue, customer_lines, product_unit
 from tillroll.sources.report_files import (
     parse_tally_line,
     read_report,
-    read_saved_totals,
+    read_text_lines,
+    report_from_lines,
+    saved_totals_from_lines,
     write_report,
     write_totals,
 )
@@ -84,9 +86,13 @@ def rank_saved_report(spark: SparkSession, report: str, totals_dir: str, output_
     tab-separated parts, integer total), so the ranking only ever sees what
     the first phase could print.
     """
+    return _rank_saved_lines(spark, report, read_text_lines(spark, totals_dir), output_dir)
+
+
+def _rank_saved_lines(spark: SparkSession, report: str, saved_lines: DataFrame, output_dir: str) -> DataFrame:
     key, measure, _ = REPORT_COLUMNS[report]
     ensure_absent(spark, output_dir)
-    saved = read_saved_totals(spark, totals_dir, key, measure)
+    saved = saved_totals_from_lines(saved_lines, key, measure)
     write_report(order_by_measure(saved, key, measure), key, measure, output_dir)
     return _read_back(spark, report, output_dir)
 
@@ -152,17 +158,18 @@ def all_reports_one_pass(lines: DataFrame, output_root: str) -> DataFrame:
         .text(saved)
     )
 
+    saved_lines = read_text_lines(spark, saved, partition_column="report")
     parts = []
     for report in REPORTS:
         key, measure, kind = REPORT_COLUMNS[report]
-        part_dir = f"{saved}/report={report}"
+        own = saved_lines.where(F.col("report") == report).select("value")
         out = f"{root}/{report}"
         if report == SALES_PER_COUNTRY:
-            sales = read_report(spark, part_dir, key, measure, kind)
+            sales = report_from_lines(own, key, measure, kind)
             write_report(order_by_key(sales, key), key, measure, out, measure_type=kind)
             parts.append(as_combined(report, _read_back(spark, report, out)))
         else:
-            parts.append(as_combined(report, rank_saved_report(spark, report, part_dir, out)))
+            parts.append(as_combined(report, _rank_saved_lines(spark, report, own, out)))
     combined = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return combined
 
@@ -212,10 +219,6 @@ def rank_saved_totals(tally_lines: DataFrame, output_dir: str) -> DataFrame:
     spark = tally_lines.sparkSession
     ranked = saved_tally_rankings(tally_lines)
     write_report(ranked, "key", "total", output_dir, partition_by="folder")
-    written = spark.read.schema("value string, folder string").option("lineSep", "\n").text(output_dir)
-    back = written.select(
-        "folder",
-        F.regexp_extract("value", r"\A(.*)\t([^\t]*)\z", 1).alias("key"),
-        F.regexp_extract("value", r"\A(.*)\t([^\t]*)\z", 2).cast("long").alias("total"),
-    )
+    written = read_text_lines(spark, output_dir, partition_column="folder")
+    back = report_from_lines(written, "key", "total", "long", keep=("folder",))
     return back.orderBy(F.col("folder").asc(), F.col("total").desc(), F.col("key").asc())

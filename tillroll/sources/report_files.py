@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import java_double_text, strip, to_double, to_long
-from tillroll.sources.storage import ensure_absent
+from tillroll.sources.storage import ensure_absent, list_subfolders
 
 # Only "\n" ends a line in report files, so keys may hold other controls.
 LINE_SEPARATOR = "\n"
@@ -77,23 +77,50 @@ def parse_tally_line(value: str = "value") -> Column:
     return F.when(ok, F.struct(strip(F.get(parts, 0)).alias("key"), total.alias("total")))
 
 
-def read_saved_totals(spark: SparkSession, path: str, key: str = "key", measure: str = "total") -> DataFrame:
-    """Read a folder of saved totals back as ``(key, total)`` rows."""
-    lines = spark.read.option("lineSep", LINE_SEPARATOR).text(path)
+def saved_totals_from_lines(lines: DataFrame, key: str = "key", measure: str = "total") -> DataFrame:
+    """Parse ``key<TAB>total`` text rows (column ``value``) into ``(key, total)``."""
     parsed = lines.select(parse_tally_line("value").alias("t")).where(F.col("t").isNotNull())
     return parsed.select(F.col("t.key").alias(key), F.col("t.total").alias(measure))
 
 
-def read_report(
-    spark: SparkSession, path: str, key: str, measure: str, measure_type: str = "long"
+def read_saved_totals(spark: SparkSession, path: str, key: str = "key", measure: str = "total") -> DataFrame:
+    """Read a folder of saved totals back as ``(key, total)`` rows."""
+    return saved_totals_from_lines(read_text_lines(spark, path), key, measure)
+
+
+def read_text_lines(spark: SparkSession, path: str, partition_column: str | None = None) -> DataFrame:
+    """Text lines of a report folder as ``value`` (split at ``\n`` only).
+
+    With ``partition_column``, the folder holds one sub-folder per value of
+    that column; giving the schema keeps the values as text and lets a
+    filter on the column read only the matching sub-folders.  A folder with
+    no sub-folders (nothing was written) reads as no rows.
+    """
+    reader = spark.read.option("lineSep", LINE_SEPARATOR)
+    if partition_column:
+        schema = f"value string, {partition_column} string"
+        if not any(name.startswith(f"{partition_column}=") for name in list_subfolders(spark, path)):
+            return spark.createDataFrame([], schema)
+        reader = reader.schema(schema)
+    return reader.text(path)
+
+
+def report_from_lines(
+    lines: DataFrame, key: str, measure: str, measure_type: str = "long", keep: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Read a written report back as ``(key, measure)``.
+    """Parse written report rows (column ``value``) into ``(key, measure)``.
 
     The measure follows the last tab, so a key holding a tab is kept whole.
-    Rows come back in no particular order.
+    Columns named in ``keep`` are passed through in front.
     """
-    lines = spark.read.option("lineSep", LINE_SEPARATOR).text(path)
     cut = F.regexp_extract("value", r"\A(.*)\t([^\t]*)\z", 1)
     raw = F.regexp_extract("value", r"\A(.*)\t([^\t]*)\z", 2)
     number = to_double(raw) if measure_type == "double" else to_long(raw)
-    return lines.select(cut.alias(key), number.alias(measure))
+    return lines.select(*keep, cut.alias(key), number.alias(measure))
+
+
+def read_report(
+    spark: SparkSession, path: str, key: str, measure: str, measure_type: str = "long"
+) -> DataFrame:
+    """Read a written report back as ``(key, measure)``, in no particular order."""
+    return report_from_lines(read_text_lines(spark, path), key, measure, measure_type)

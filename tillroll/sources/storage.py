@@ -1,6 +1,6 @@
 """Small path helpers for job outputs, on Spark's Hadoop file system.
 
-Only metadata calls run on the driver (exists, list); data never does.
+Only metadata calls (exists, list) run on Spark's driver; data never does.
 """
 
 from __future__ import annotations
