@@ -180,3 +180,16 @@ def test_jobs_on_input_without_records(spark, out_dir, content):
                        for name in ("sales_per_country", "most_sold_products", "most_active_customers")}
     tally = spark.createDataFrame([], "folder string, line string")
     assert t.rank_saved_totals(tally, os.path.join(out_dir, "ranked")).count() == 0
+
+
+def test_csv_files_read_like_the_lines_table(spark, lines, out_dir):
+    # Write the raw line bytes as text files, as an export folder would hold them.
+    folder = os.path.join(out_dir, "exports")
+    lines.orderBy("line_id").select(lines["line"].cast("string").alias("value")).write.option("lineSep", "\n").text(folder)
+    from_files = read_lines(spark, folder)
+    assert from_files.columns == ["line"]
+    for report in (t.sales_per_country, t.most_sold_products, t.most_active_customers):
+        got = [tuple(r) for r in report(read_transactions(from_files)).collect()]
+        want = [tuple(r) for r in report(read_transactions(lines)).collect()]
+        assert [g[0] for g in got] == [w[0] for w in want]
+        assert all(g[1] == pytest.approx(w[1], rel=1e-12) for g, w in zip(got, want))
