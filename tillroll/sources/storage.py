@@ -39,6 +39,13 @@ def list_subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a Hadoop glob pattern (empty if none)."""
+    fs, p = _fs_path(spark, pattern)
+    found = fs.globStatus(p)
+    return sorted(str(s.getPath()) for s in found) if found is not None else []
+
+
 def shared_work_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 

@@ -32,7 +32,7 @@ from tillroll.operators.ordering import order_by_key, order_by_measure
 from tillroll.plans.jobs import REPORT_COLUMNS
 from tillroll.plans.reports import country_revenue, customer_lines, product_units
 from tillroll.sources.report_files import read_report, write_report
-from tillroll.sources.storage import list_subfolders, path_exists
+from tillroll.sources.storage import list_subfolders, matching_paths, path_exists
 from tillroll.sources.transactions import read_transactions
 
 # Schema of landed export-line files (the columns of the lines table).
@@ -69,13 +69,18 @@ def _trigger(writer, available_now: bool, interval: str | None):
     return writer
 
 
-def _published_folders(spark: SparkSession, publish_dir: str) -> list[tuple[int, str]]:
-    done = []
-    for name in list_subfolders(spark, publish_dir):
-        batch, _, _ = name.partition("-")
-        if batch.isdigit() and path_exists(spark, f"{publish_dir}/{name}/_SUCCESS"):
-            done.append((int(batch), name))
-    return sorted(done)
+def _batch_published(spark: SparkSession, publish_dir: str, batch_id: int) -> bool:
+    """True when some attempt already published this batch completely."""
+    return bool(matching_paths(spark, f"{publish_dir}/{batch_id:012d}-*/_SUCCESS"))
+
+
+def _newest_published(spark: SparkSession, publish_dir: str) -> str | None:
+    """The newest complete published folder, found with one listing."""
+    names = [n for n in list_subfolders(spark, publish_dir) if n.partition("-")[0].isdigit()]
+    for name in sorted(names, reverse=True):
+        if path_exists(spark, f"{publish_dir}/{name}/_SUCCESS"):
+            return name
+    return None
 
 
 def publish_report(report: str, publish_dir: str):
@@ -84,7 +89,7 @@ def publish_report(report: str, publish_dir: str):
 
     def publish(current: DataFrame, batch_id: int) -> None:
         spark = current.sparkSession
-        if any(b == batch_id for b, _ in _published_folders(spark, publish_dir)):
+        if _batch_published(spark, publish_dir, batch_id):
             return
         if report == SALES_PER_COUNTRY:
             ordered = order_by_key(current, key)
@@ -124,11 +129,10 @@ def start_report_stream(
 def latest_report(spark: SparkSession, report: str, publish_dir: str) -> DataFrame:
     """The newest complete published report, in report order."""
     key, measure, kind = REPORT_COLUMNS[report]
-    folders = _published_folders(spark, publish_dir)
-    if not folders:
-        schema = f"{key} string, {measure} {kind}"
-        return spark.createDataFrame([], schema)
-    written = read_report(spark, f"{publish_dir}/{folders[-1][1]}", key, measure, kind)
+    newest = _newest_published(spark, publish_dir)
+    if newest is None:
+        return spark.createDataFrame([], f"{key} string, {measure} {kind}")
+    written = read_report(spark, f"{publish_dir}/{newest}", key, measure, kind)
     if report == SALES_PER_COUNTRY:
         return order_by_key(written, key)
     return order_by_measure(written, key, measure)
