@@ -20,6 +20,8 @@ from tillroll.plans.reports import most_active_customers, most_sold_products, sa
 from tillroll.plans.summaries import (
     anonymous_share,
     approx_customer_count,
+    country_revenue_share,
+    customer_activity_tail,
     run_summary,
     top_n_customers,
     top_n_products,
@@ -30,6 +32,8 @@ __all__ = [
     "all_reports_one_pass",
     "anonymous_share",
     "approx_customer_count",
+    "country_revenue_share",
+    "customer_activity_tail",
     "ingest_transactions",
     "most_active_customers",
     "most_active_customers_job",

@@ -7,13 +7,14 @@ distinct customers there are, and who leads each ranking.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.aggregates import REPORTS, report_totals, survives_output
 from tillroll.operators.cleaning import label_is_printable, parse_measures
 from tillroll.operators.ordering import top_n
-from tillroll.plans.reports import most_active_customers, most_sold_products
+from tillroll.operators.cleaning import clean_report_labels
+from tillroll.plans.reports import country_revenue, customer_lines, most_active_customers, most_sold_products
 from tillroll.sources.transactions import read_transactions
 
 
@@ -115,7 +116,59 @@ def top_n_customers(tx: DataFrame, n: int = 5) -> DataFrame:
     return top_n(most_active_customers(tx), "customer_id", "purchase_count", n)
 
 
+def country_revenue_share(tx: DataFrame) -> DataFrame:
+    """Each country's share of all net revenue, largest first.
+
+    ``revenue_share`` is the country's revenue over the total of all
+    countries and ``cumulative_share`` the running total of shares in this
+    order, which shows how few countries carry most of the revenue.  Shares
+    are NULL when the total is zero; returns can make a share negative.  The
+    windows span one row per country, a list that does not grow with the
+    number of lines.
+    """
+    order = [F.col("revenue").desc(), F.col("country").asc()]
+    everything = Window.partitionBy()
+    running = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.sum("revenue").over(everything)
+    return country_revenue(tx).select(
+        "country",
+        "revenue",
+        F.try_divide(F.col("revenue"), total).alias("revenue_share"),
+        F.try_divide(F.sum("revenue").over(running), total).alias("cumulative_share"),
+    ).orderBy(*order)
+
+
+def customer_activity_tail(tx: DataFrame) -> DataFrame:
+    """How line items spread over known customers, by power-of-two buckets.
+
+    Customers are counted as in the customer ranking, then grouped by
+    ``floor(log2(line items))``: bucket ``[min_items, max_items]`` holds the
+    customers with that many line items.  Heavy buyers come first, with the
+    share of customers and of line items each bucket holds; a long tail shows
+    as many customers in the low buckets holding a small share of the items.
+    The bucket is the bit length of the count, computed exactly, and the
+    windows span at most 64 bucket rows.
+    """
+    counts = clean_report_labels(customer_lines(tx), "customer_id")
+    bucket = (F.length(F.bin("purchase_count")) - 1).alias("bucket")
+    per_bucket = counts.groupBy(bucket).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("purchase_count").alias("line_items"),
+    )
+    everything = Window.partitionBy()
+    return per_bucket.select(
+        F.expr("shiftleft(1L, bucket)").alias("min_items"),
+        F.expr("shiftleft(1L, bucket + 1) - 1").alias("max_items"),
+        "customers",
+        "line_items",
+        F.try_divide(F.col("customers"), F.sum("customers").over(everything)).alias("customer_share"),
+        F.try_divide(F.col("line_items"), F.sum("line_items").over(everything)).alias("line_item_share"),
+    ).orderBy(F.col("min_items").desc())
+
+
 __all__ = [
+    "country_revenue_share",
+    "customer_activity_tail",
     "anonymous_share",
     "approx_customer_count",
     "customer_sketch",

@@ -122,3 +122,13 @@ def anonymous_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_customer_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.approx_customer_count(line_transactions(spark, tables_dir))
 
+
+
+def country_revenue_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each country's share of net revenue in the export lines."""
+    return summaries.country_revenue_share(line_transactions(spark, tables_dir))
+
+
+def customer_activity_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Known customers and their line items by power-of-two activity buckets."""
+    return summaries.customer_activity_tail(line_transactions(spark, tables_dir))
