@@ -193,3 +193,15 @@ def test_csv_files_read_like_the_lines_table(spark, lines, out_dir):
         want = [tuple(r) for r in report(read_transactions(lines)).collect()]
         assert [g[0] for g in got] == [w[0] for w in want]
         assert all(g[1] == pytest.approx(w[1], rel=1e-12) for g, w in zip(got, want))
+
+
+def test_resume_reuses_complete_saved_totals(spark, lines, out_dir):
+    first = os.path.join(out_dir, "first")
+    t.most_sold_products_job(lines, first)
+    # The report folder of a run that stopped after saving its totals is absent.
+    again = os.path.join(out_dir, "again")
+    with pytest.raises(OutputExistsError):
+        t.most_sold_products_job(lines, again, totals_dir=first + "_totals")
+    empty = spark.createDataFrame([], "line_id long, line binary")
+    resumed = t.most_sold_products_job(empty, again, totals_dir=first + "_totals", resume=True)
+    assert [tuple(r) for r in resumed.collect()] == [tuple(r) for r in t.most_sold_products(read_transactions(lines)).collect()]

@@ -35,7 +35,7 @@ from tillroll.sources.report_files import (
     write_report,
     write_totals,
 )
-from tillroll.sources.storage import ensure_absent
+from tillroll.sources.storage import ensure_absent, path_exists
 from tillroll.sources.transactions import read_transactions
 
 # Key and measure column of each report, and the measure's type.
@@ -98,25 +98,36 @@ def _rank_saved_lines(spark: SparkSession, report: str, saved_lines: DataFrame,
 
 
 def _two_phase(lines: DataFrame, report: str, totals: DataFrame, output_dir: str,
-               totals_dir: str | None) -> DataFrame:
+               totals_dir: str | None, resume: bool) -> DataFrame:
     spark = lines.sparkSession
     key, measure, _ = REPORT_COLUMNS[report]
     totals_dir = totals_dir or totals_folder(output_dir)
     ensure_absent(spark, output_dir)
-    write_totals(totals, key, measure, totals_dir)
+    if not (resume and path_exists(spark, f"{totals_dir}/_SUCCESS")):
+        write_totals(totals, key, measure, totals_dir)
     return rank_saved_report(spark, report, totals_dir, output_dir)
 
 
-def most_sold_products_job(lines: DataFrame, output_dir: str, totals_dir: str | None = None) -> DataFrame:
-    """Gross units per description: save totals, then rank the saved copy."""
+def most_sold_products_job(lines: DataFrame, output_dir: str, totals_dir: str | None = None,
+                           resume: bool = False) -> DataFrame:
+    """Gross units per description: save totals, then rank the saved copy.
+
+    With ``resume``, complete saved totals left by an earlier run that
+    stopped between the phases are ranked as they are, without reading the
+    lines again.  An incomplete totals folder is never reused or removed.
+    """
     totals = product_units(read_transactions(lines))
-    return _two_phase(lines, MOST_SOLD_PRODUCTS, totals, output_dir, totals_dir)
+    return _two_phase(lines, MOST_SOLD_PRODUCTS, totals, output_dir, totals_dir, resume)
 
 
-def most_active_customers_job(lines: DataFrame, output_dir: str, totals_dir: str | None = None) -> DataFrame:
-    """Line items per known customer: save counts, then rank the saved copy."""
+def most_active_customers_job(lines: DataFrame, output_dir: str, totals_dir: str | None = None,
+                              resume: bool = False) -> DataFrame:
+    """Line items per known customer: save counts, then rank the saved copy.
+
+    ``resume`` works as for ``most_sold_products_job``.
+    """
     totals = customer_lines(read_transactions(lines))
-    return _two_phase(lines, MOST_ACTIVE_CUSTOMERS, totals, output_dir, totals_dir)
+    return _two_phase(lines, MOST_ACTIVE_CUSTOMERS, totals, output_dir, totals_dir, resume)
 
 
 def as_combined(report: str, df: DataFrame) -> DataFrame:
