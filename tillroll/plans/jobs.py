@@ -13,6 +13,8 @@ in report order.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -170,19 +172,23 @@ def all_reports_one_pass(lines: DataFrame, output_root: str) -> DataFrame:
     )
 
     saved_lines = read_text_lines(spark, saved, partition_column="report")
-    parts = []
-    for report in REPORTS:
+
+    def finish(report: str) -> DataFrame:
         key, measure, kind = REPORT_COLUMNS[report]
         own = saved_lines.where(F.col("report") == report).select("value")
         out = f"{root}/{report}"
         if report == SALES_PER_COUNTRY:
             sales = report_from_lines(own, key, measure, kind)
             write_report(order_by_key(sales, key), key, measure, out, measure_type=kind)
-            parts.append(as_combined(report, _read_back(spark, report, out)))
-        else:
-            parts.append(as_combined(report, _rank_saved_lines(spark, report, own, out)))
-    combined = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return combined
+            return as_combined(report, _read_back(spark, report, out))
+        return as_combined(report, _rank_saved_lines(spark, report, own, out))
+
+    # The three rankings read disjoint saved parts and write separate
+    # folders; submitting them together lets Spark schedule their tasks side
+    # by side instead of leaving the cluster idle between small jobs.
+    with ThreadPoolExecutor(max_workers=len(REPORTS)) as pool:
+        parts = list(pool.map(finish, REPORTS))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def run_report_by_name(lines: DataFrame, name: str, output_root: str) -> DataFrame:
