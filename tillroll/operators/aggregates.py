@@ -35,17 +35,17 @@ def line_count_by(df: DataFrame, key: str = "customer_id") -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias("purchase_count"))
 
 
-def sales_rows():
+def counts_for_sales():
     """Records that count for sales per country."""
     return (F.col("country") != "") & F.col("qty").isNotNull() & F.col("price").isNotNull()
 
 
-def product_rows():
+def counts_for_products():
     """Records that count for most sold products."""
     return (F.col("description") != "") & (F.col("units") > 0)
 
 
-def customer_rows():
+def counts_for_customers():
     """Records that count for most active customers."""
     return F.col("customer_id") != ""
 
@@ -77,11 +77,11 @@ def report_totals(measured: DataFrame) -> DataFrame:
         )
 
     entries = F.array(
-        entry(SALES_PER_COUNTRY, sales_rows(), "country",
+        entry(SALES_PER_COUNTRY, counts_for_sales(), "country",
               F.col("qty") * F.col("price"), F.lit(None)),
-        entry(MOST_SOLD_PRODUCTS, product_rows(), "description",
+        entry(MOST_SOLD_PRODUCTS, counts_for_products(), "description",
               F.lit(None), F.col("units")),
-        entry(MOST_ACTIVE_CUSTOMERS, customer_rows(), "customer_id",
+        entry(MOST_ACTIVE_CUSTOMERS, counts_for_customers(), "customer_id",
               F.lit(None), F.lit(None)),
     )
     tagged = (
@@ -96,15 +96,6 @@ def report_totals(measured: DataFrame) -> DataFrame:
     )
 
 
-def report_measure():
-    """The measure each report publishes, from a ``report_totals`` row."""
-    return (
-        F.when(F.col("report") == SALES_PER_COUNTRY, F.col("revenue"))
-        .when(F.col("report") == MOST_SOLD_PRODUCTS, F.col("units").cast("double"))
-        .otherwise(F.col("records").cast("double"))
-    )
-
-
 def survives_output(report_col: str = "report", key: str = "key"):
     """True where a ``report_totals`` group becomes a published row."""
     return (F.col(report_col) == SALES_PER_COUNTRY) | label_is_printable(key)

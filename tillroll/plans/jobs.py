@@ -26,7 +26,7 @@ from tillroll.operators.aggregates import (
     report_totals,
 )
 from tillroll.operators.cleaning import parse_measures
-from tillroll.operators.ordering import measure_order, order_by_key, order_by_measure
+from tillroll.operators.ordering import order_by_key, order_by_measure
 from tillroll.plans.reports import country_revenue, customer_lines, product_units
 from tillroll.sources.report_files import (
     parse_tally_line,
@@ -210,9 +210,8 @@ def run_report_by_name(lines: DataFrame, name: str, output_root: str) -> DataFra
         result = most_sold_products_job(lines, out)
     else:
         result = most_active_customers_job(lines, out)
-    key, measure, _ = REPORT_COLUMNS[report]
-    order = [F.col("key").asc()] if report == SALES_PER_COUNTRY else measure_order("key", "measure")
-    return as_combined(report, result).withColumn("report", F.lit(name)).orderBy(*order)
+    # The job's result is already in report order; a projection keeps it.
+    return as_combined(report, result).withColumn("report", F.lit(name))
 
 
 def saved_tally_rankings(tally_lines: DataFrame) -> DataFrame:
