@@ -35,20 +35,23 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def spread_input(df: DataFrame, key: str | None = None) -> DataFrame:
     """Spread a coarse batch input over every core of the session.
 
-    A small file with a single row group is read by one task, which leaves
-    the rest of the cluster idle while that task parses every line.  When
-    the scan yields fewer partitions than the session's default parallelism,
-    the rows are hash-partitioned (by ``key``, else by all columns, so the
-    placement is the same on every retry).  A large input already has more
-    partitions than cores and is returned untouched, with no shuffle.
+    A file with a single row group, or one gzip file, is read by one task,
+    which leaves the rest of the cluster idle while that task parses every
+    line.  When the scan yields fewer partitions than the session's default
+    parallelism, the rows are spread: hash-partitioned by ``key`` when it is
+    a unique id, otherwise round-robin, so repeated lines cannot pile up in
+    one task (Spark sorts before a round-robin split, so a retried task gets
+    the same rows).  A large input already has more partitions than cores
+    and is returned untouched, with no shuffle.
     """
     if df.isStreaming:
         return df
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    cols = [key] if key and key in df.columns else df.columns
-    return df.repartition(target, *cols)
+    if key and key in df.columns:
+        return df.repartition(target, key)
+    return df.repartition(target)
 
 
 def scan_transactions(lines: DataFrame) -> DataFrame:
