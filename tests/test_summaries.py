@@ -8,7 +8,7 @@ import tillroll as t
 def test_customer_estimate_on_many_ids(spark):
     n = 300_000
     ids = spark.range(n).select(
-        # Each id appears twice, once with a trailing ".0" as some feeds write it.
+        # Made-up ids; each appears twice, once with a trailing ".0" as some feeds write it.
         F.explode(F.array(F.concat(F.lit("C"), F.col("id").cast("string")),
                           F.concat(F.lit("C"), F.col("id").cast("string"), F.lit(".0")))).alias("customer_id")
     )
