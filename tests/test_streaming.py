@@ -76,6 +76,24 @@ def test_report_stream_survives_restarts(spark, waves, tmp_path, report, batch):
     assert len(os.listdir(publish)) >= len(files)
 
 
+@pytest.mark.parametrize("report,batch", [
+    ("sales_per_country", t.sales_per_country),
+    ("most_sold_products", t.most_sold_products),
+    ("most_active_customers", t.most_active_customers),
+])
+def test_change_sets_give_the_same_report(spark, waves, tmp_path, report, batch):
+    files, everything = waves
+    landing, ckpt, publish = (str(tmp_path / p) for p in ("landing", "ckpt", "published"))
+    for wave in files:
+        wave.coalesce(1).write.mode("append").parquet(landing)
+        start_report_stream(read_arriving_lines(spark, landing, 1), report, ckpt, publish,
+                            available_now=True, publish="changes", compact_every=2).awaitTermination()
+    got = [tuple(r) for r in latest_report(spark, report, publish).collect()]
+    want = [tuple(r) for r in batch(t.read_transactions(everything)).collect()]
+    assert got == want
+    assert os.listdir(os.path.join(publish, "snapshots"))
+
+
 def test_ingest_stream_exactly_once(spark, waves, tmp_path):
     files, everything = waves
     landing, ckpt, table = (str(tmp_path / p) for p in ("landing", "ckpt", "table"))

@@ -15,7 +15,11 @@ rewritten, so a reader never sees a half-written report.
 
 The state holds one row per key (country, description or customer), which
 grows with the catalogue, not with the number of lines.  For catalogues of
-many millions of keys, run the session with the RocksDB state store.
+many millions of keys, run the session with the RocksDB state store and
+publish change sets instead of whole reports (``publish="changes"``): each
+batch then writes only the keys whose totals changed, a consolidated
+snapshot is written every ``compact_every`` batches, and readers combine the
+newest snapshot with the change sets after it.
 """
 
 from __future__ import annotations
@@ -23,6 +27,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
@@ -101,6 +106,60 @@ def publish_report(report: str, publish_dir: str):
     return publish
 
 
+def _complete_batches(spark: SparkSession, folder: str) -> list[tuple[int, str]]:
+    """``(batch, path)`` of complete batch folders under ``folder``, oldest first."""
+    done = {}
+    for path in matching_paths(spark, f"{folder}/*/_SUCCESS"):
+        name = path.rstrip("/").split("/")[-2]
+        batch = name.partition("-")[0]
+        if batch.isdigit():
+            done.setdefault(int(batch), path[: -len("/_SUCCESS")])
+    return sorted(done.items())
+
+
+def _consolidate(parts: DataFrame, key: str, measure: str) -> DataFrame:
+    """The newest total of each key over snapshot and change-set rows."""
+    newest = F.max_by(F.col(measure), F.col("batch"))
+    return parts.groupBy(key).agg(newest.alias(measure), F.max("batch").alias("batch"))
+
+
+def _change_state(spark: SparkSession, report: str, publish_dir: str, upto: int | None = None) -> DataFrame | None:
+    """Current raw totals from the newest snapshot plus later change sets."""
+    key, measure, kind = REPORT_COLUMNS[report]
+    snaps = [(b, p) for b, p in _complete_batches(spark, f"{publish_dir}/snapshots") if upto is None or b <= upto]
+    base = snaps[-1][0] if snaps else -1
+    changes = [p for b, p in _complete_batches(spark, f"{publish_dir}/changes")
+               if b > base and (upto is None or b <= upto)]
+    paths = ([snaps[-1][1]] if snaps else []) + changes
+    if not paths:
+        return None
+    rows = spark.read.schema(f"{key} string, {measure} {kind}, batch long").parquet(*paths)
+    return _consolidate(rows, key, measure)
+
+
+def publish_changes(report: str, publish_dir: str, compact_every: int):
+    """A ``foreachBatch`` function writing the keys a batch changed.
+
+    Every ``compact_every`` batches the change sets are folded into a new
+    snapshot, so readers never combine more than that many change sets.
+    """
+    key, measure, _ = REPORT_COLUMNS[report]
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        spark = changed.sparkSession
+        if not matching_paths(spark, f"{publish_dir}/changes/{batch_id:012d}-*/_SUCCESS"):
+            target = f"{publish_dir}/changes/{batch_id:012d}-{uuid.uuid4().hex}"
+            changed.select(key, measure, F.lit(batch_id).cast("long").alias("batch")).write.parquet(target)
+        if batch_id % compact_every == compact_every - 1 and not matching_paths(
+            spark, f"{publish_dir}/snapshots/{batch_id:012d}-*/_SUCCESS"
+        ):
+            state = _change_state(spark, report, publish_dir, upto=batch_id)
+            if state is not None:
+                state.write.parquet(f"{publish_dir}/snapshots/{batch_id:012d}-{uuid.uuid4().hex}")
+
+    return publish
+
+
 def start_report_stream(
     lines: DataFrame,
     report: str,
@@ -109,29 +168,50 @@ def start_report_stream(
     *,
     available_now: bool = False,
     interval: str | None = None,
+    publish: str = "snapshot",
+    compact_every: int = 20,
 ) -> StreamingQuery:
     """Keep one report current as export lines arrive.
 
     ``lines`` is a streaming DataFrame of export lines (see
     ``read_arriving_lines``).  Records and validation are those of the batch
     job; invoice dates play no part, so late files count like any other.
+    ``publish="snapshot"`` writes the whole cleaned, ordered report after
+    every batch; ``publish="changes"`` writes only changed keys (see the
+    module notes).  ``latest_report`` reads either form.
     """
     totals = _TOTALS[report](read_transactions(lines))
+    if publish == "snapshot":
+        mode, sink = "complete", publish_report(report, publish_dir)
+    elif publish == "changes":
+        if compact_every < 1:
+            raise ValueError("compact_every must be at least 1")
+        mode, sink = "update", publish_changes(report, publish_dir, compact_every)
+    else:
+        raise ValueError(f"unknown publish mode: {publish!r}")
     writer = (
-        totals.writeStream.outputMode("complete")
+        totals.writeStream.outputMode(mode)
         .option("checkpointLocation", checkpoint_dir)
         .queryName(f"{report}-{uuid.uuid4().hex[:8]}")
-        .foreachBatch(publish_report(report, publish_dir))
+        .foreachBatch(sink)
     )
     return _trigger(writer, available_now, interval).start()
 
 
 def latest_report(spark: SparkSession, report: str, publish_dir: str) -> DataFrame:
-    """The newest complete published report, in report order."""
+    """The newest published report, in report order, from either form."""
     key, measure, kind = REPORT_COLUMNS[report]
+    empty = spark.createDataFrame([], f"{key} string, {measure} {kind}")
+    if path_exists(spark, f"{publish_dir}/changes") or path_exists(spark, f"{publish_dir}/snapshots"):
+        state = _change_state(spark, report, publish_dir)
+        if state is None:
+            return empty
+        if report == SALES_PER_COUNTRY:
+            return order_by_key(state.select(key, measure), key)
+        return order_by_measure(clean_report_labels(state.select(key, measure), key), key, measure)
     newest = _newest_published(spark, publish_dir)
     if newest is None:
-        return spark.createDataFrame([], f"{key} string, {measure} {kind}")
+        return empty
     written = read_report(spark, f"{publish_dir}/{newest}", key, measure, kind)
     if report == SALES_PER_COUNTRY:
         return order_by_key(written, key)
