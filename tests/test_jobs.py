@@ -205,3 +205,10 @@ def test_resume_reuses_complete_saved_totals(spark, lines, out_dir):
     empty = spark.createDataFrame([], "line_id long, line binary")
     resumed = t.most_sold_products_job(empty, again, totals_dir=first + "_totals", resume=True)
     assert [tuple(r) for r in resumed.collect()] == [tuple(r) for r in t.most_sold_products(read_transactions(lines)).collect()]
+
+
+def test_jobs_write_one_file_on_request(spark, lines, out_dir):
+    out = os.path.join(out_dir, "one")
+    got = [tuple(r) for r in t.most_active_customers_job(lines, out, single_file=True).collect()]
+    assert len(glob.glob(os.path.join(out, "part-*"))) == 1
+    assert _lines_of(out) == [f"{k}\t{v}" for k, v in got]
