@@ -72,64 +72,70 @@ def _read_back(spark: SparkSession, report: str, path: str) -> DataFrame:
     return order_by_measure(written, key, measure)
 
 
-def sales_per_country_job(lines: DataFrame, output_dir: str) -> DataFrame:
-    """Net revenue per country from export lines, written in country order."""
+def sales_per_country_job(lines: DataFrame, output_dir: str, single_file: bool = False) -> DataFrame:
+    """Net revenue per country from export lines, written in country order.
+
+    ``single_file`` writes one part file instead of ordered part files.
+    """
     spark = lines.sparkSession
     ensure_absent(spark, output_dir)
     report = order_by_key(country_revenue(read_transactions(lines)), "country")
-    write_report(report, "country", "revenue", output_dir, measure_type="double")
+    write_report(report, "country", "revenue", output_dir, measure_type="double", single_file=single_file)
     return _read_back(spark, SALES_PER_COUNTRY, output_dir)
 
 
-def rank_saved_report(spark: SparkSession, report: str, totals_dir: str, output_dir: str) -> DataFrame:
+def rank_saved_report(spark: SparkSession, report: str, totals_dir: str, output_dir: str,
+                      single_file: bool = False) -> DataFrame:
     """Second phase: re-read saved totals, rank them and write the report.
 
     Reading the saved lines back applies the label rules (strip, exactly two
     tab-separated parts, integer total), so the ranking only ever sees what
     the first phase could print.
     """
-    return _rank_saved_lines(spark, report, read_text_lines(spark, totals_dir), output_dir)
+    return _rank_saved_lines(spark, report, read_text_lines(spark, totals_dir), output_dir, single_file)
 
 
-def _rank_saved_lines(spark: SparkSession, report: str, saved_lines: DataFrame, output_dir: str) -> DataFrame:
+def _rank_saved_lines(spark: SparkSession, report: str, saved_lines: DataFrame, output_dir: str,
+                      single_file: bool = False) -> DataFrame:
     key, measure, _ = REPORT_COLUMNS[report]
     ensure_absent(spark, output_dir)
     saved = saved_totals_from_lines(saved_lines, key, measure)
-    write_report(order_by_measure(saved, key, measure), key, measure, output_dir)
+    write_report(order_by_measure(saved, key, measure), key, measure, output_dir, single_file=single_file)
     return _read_back(spark, report, output_dir)
 
 
 def _two_phase(lines: DataFrame, report: str, totals: DataFrame, output_dir: str,
-               totals_dir: str | None, resume: bool) -> DataFrame:
+               totals_dir: str | None, resume: bool, single_file: bool) -> DataFrame:
     spark = lines.sparkSession
     key, measure, _ = REPORT_COLUMNS[report]
     totals_dir = totals_dir or totals_folder(output_dir)
     ensure_absent(spark, output_dir)
     if not (resume and path_exists(spark, f"{totals_dir}/_SUCCESS")):
         write_totals(totals, key, measure, totals_dir)
-    return rank_saved_report(spark, report, totals_dir, output_dir)
+    return rank_saved_report(spark, report, totals_dir, output_dir, single_file)
 
 
 def most_sold_products_job(lines: DataFrame, output_dir: str, totals_dir: str | None = None,
-                           resume: bool = False) -> DataFrame:
+                           resume: bool = False, single_file: bool = False) -> DataFrame:
     """Gross units per description: save totals, then rank the saved copy.
 
     With ``resume``, complete saved totals left by an earlier run that
     stopped between the phases are ranked as they are, without reading the
     lines again.  An incomplete totals folder is never reused or removed.
+    ``single_file`` writes the report as one part file (small reports only).
     """
     totals = product_units(read_transactions(lines))
-    return _two_phase(lines, MOST_SOLD_PRODUCTS, totals, output_dir, totals_dir, resume)
+    return _two_phase(lines, MOST_SOLD_PRODUCTS, totals, output_dir, totals_dir, resume, single_file)
 
 
 def most_active_customers_job(lines: DataFrame, output_dir: str, totals_dir: str | None = None,
-                              resume: bool = False) -> DataFrame:
+                              resume: bool = False, single_file: bool = False) -> DataFrame:
     """Line items per known customer: save counts, then rank the saved copy.
 
-    ``resume`` works as for ``most_sold_products_job``.
+    ``resume`` and ``single_file`` work as for ``most_sold_products_job``.
     """
     totals = customer_lines(read_transactions(lines))
-    return _two_phase(lines, MOST_ACTIVE_CUSTOMERS, totals, output_dir, totals_dir, resume)
+    return _two_phase(lines, MOST_ACTIVE_CUSTOMERS, totals, output_dir, totals_dir, resume, single_file)
 
 
 def as_combined(report: str, df: DataFrame) -> DataFrame:
