@@ -57,3 +57,17 @@ def test_decoding_replaces_invalid_bytes(spark):
     df = spark.createDataFrame([(bytearray(b),) for b in raw], "b binary")
     got = [r.s for r in df.select(F.make_valid_utf8(F.col("b").cast("string")).alias("s")).collect()]
     assert got == [b.decode("utf-8", "replace") for b in raw]
+
+
+def test_long_lines_split_without_blowing_up(spark):
+    # Made-up pathological lines: many quoted runs, many commas, a stray quote.
+    lines = [
+        "x," + '"a"b' * 50000 + ",y",
+        ",a" * 3000,
+        "a," * 2000 + '"' + "b," * 2000,
+        '"' + "q" * 200000 + '"' + ",z" * 8,
+    ]
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "i int, s string")
+    got = {r.i: list(r.f) for r in df.select("i", split_record("s").alias("f")).collect()}
+    for i, s in enumerate(lines):
+        assert got[i] == bf.split_line(s)
