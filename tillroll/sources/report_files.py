@@ -51,14 +51,11 @@ def write_report(
 
 
 def write_totals(df: DataFrame, key: str, measure: str, path: str, partition_by: str | None = None) -> None:
-    """Save per-key totals as ``key<TAB>total`` text, in no particular order."""
-    ensure_absent(df.sparkSession, path)
-    cols = [F.col(partition_by)] if partition_by else []
-    out = df.select(*cols, report_line(key, measure, "long").alias("value"))
-    writer = out.write.mode("errorifexists").option("lineSep", LINE_SEPARATOR)
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.text(path)
+    """Save per-key totals as ``key<TAB>total`` text, in no particular order.
+
+    The same format as a report; the rows are not sorted first.
+    """
+    write_report(df, key, measure, path, partition_by=partition_by)
 
 
 def parse_tally_line(value: str = "value") -> Column:
