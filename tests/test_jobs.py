@@ -212,3 +212,12 @@ def test_jobs_write_one_file_on_request(spark, lines, out_dir):
     got = [tuple(r) for r in t.most_active_customers_job(lines, out, single_file=True).collect()]
     assert len(glob.glob(os.path.join(out, "part-*"))) == 1
     assert _lines_of(out) == [f"{k}\t{v}" for k, v in got]
+
+
+def test_reports_over_the_ingested_table(spark, lines, out_dir):
+    written = t.ingest_transactions(lines, os.path.join(out_dir, "tx_table"))
+    for report in (t.sales_per_country, t.most_sold_products, t.most_active_customers):
+        got = [tuple(r) for r in report(written).collect()]
+        want = [tuple(r) for r in report(read_transactions(lines)).collect()]
+        assert [g[0] for g in got] == [w[0] for w in want]
+        assert all(g[1] == pytest.approx(w[1], rel=1e-12) for g, w in zip(got, want))
