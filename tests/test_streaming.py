@@ -10,6 +10,7 @@ from tillroll.streaming import (
     LINES_SCHEMA,
     latest_report,
     read_arriving_lines,
+    read_arriving_transactions,
     start_ingest_stream,
     start_report_stream,
 )
@@ -111,3 +112,20 @@ def test_ingest_stream_exactly_once(spark, waves, tmp_path):
 
 def test_no_published_report_yet(spark, tmp_path):
     assert latest_report(spark, "most_active_customers", str(tmp_path / "none")).count() == 0
+
+
+def test_reports_from_the_ingested_stream(spark, waves, tmp_path):
+    files, everything = waves
+    landing, table = str(tmp_path / "landing"), str(tmp_path / "table")
+    for i, wave in enumerate(files):
+        wave.coalesce(1).write.mode("append").parquet(landing)
+        start_ingest_stream(read_arriving_lines(spark, landing, 1), str(tmp_path / "ckpt-ingest"), table,
+                            available_now=True).awaitTermination()
+        for report in ("sales_per_country", "most_active_customers"):
+            start_report_stream(read_arriving_transactions(spark, table), report,
+                                str(tmp_path / f"ckpt-{report}"), str(tmp_path / f"pub-{report}"),
+                                available_now=True).awaitTermination()
+    for report, batch in (("sales_per_country", t.sales_per_country),
+                          ("most_active_customers", t.most_active_customers)):
+        got = [tuple(r) for r in latest_report(spark, report, str(tmp_path / f"pub-{report}")).collect()]
+        assert got == [tuple(r) for r in batch(t.read_transactions(everything)).collect()]

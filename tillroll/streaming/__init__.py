@@ -2,10 +2,20 @@
 
 from tillroll.streaming.running_reports import (
     LINES_SCHEMA,
+    TRANSACTIONS_SCHEMA,
     latest_report,
     read_arriving_lines,
+    read_arriving_transactions,
     start_ingest_stream,
     start_report_stream,
 )
 
-__all__ = ["LINES_SCHEMA", "latest_report", "read_arriving_lines", "start_ingest_stream", "start_report_stream"]
+__all__ = [
+    "LINES_SCHEMA",
+    "TRANSACTIONS_SCHEMA",
+    "latest_report",
+    "read_arriving_lines",
+    "read_arriving_transactions",
+    "start_ingest_stream",
+    "start_report_stream",
+]

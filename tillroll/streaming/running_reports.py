@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from tillroll.operators.aggregates import MOST_ACTIVE_CUSTOMERS, MOST_SOLD_PRODUCTS, SALES_PER_COUNTRY
-from tillroll.operators.cleaning import clean_report_labels
+from tillroll.operators.cleaning import FIELDS, clean_report_labels
 from tillroll.operators.ordering import order_by_key, order_by_measure
 from tillroll.plans.jobs import REPORT_COLUMNS
 from tillroll.plans.reports import country_revenue, customer_lines, product_units
@@ -51,6 +51,12 @@ LINES_SCHEMA = StructType(
     ]
 )
 
+# Schema of the parsed transactions table written by the ingest stream.
+TRANSACTIONS_SCHEMA = StructType(
+    [StructField("line_id", LongType(), True)]
+    + [StructField(name, StringType(), True) for name in FIELDS]
+)
+
 _TOTALS = {
     SALES_PER_COUNTRY: country_revenue,
     MOST_SOLD_PRODUCTS: product_units,
@@ -66,6 +72,24 @@ def read_arriving_lines(spark: SparkSession, landing_dir: str, files_per_batch:
     return reader.parquet(landing_dir)
 
 
+def read_arriving_transactions(spark: SparkSession, table_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream of parsed records from the table the ingest stream appends to.
+
+    Spark's file source reads only the files the ingest stream committed, so
+    report streams built on it see each record once, and the lines are
+    parsed once for all of them.
+    """
+    reader = spark.readStream.schema(TRANSACTIONS_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(table_dir)
+
+
+def _records(stream: DataFrame) -> DataFrame:
+    """Parsed records from a stream of either raw lines or parsed records."""
+    return stream if "customer_id" in stream.columns else read_transactions(stream)
+
+
 def _trigger(writer, available_now: bool, interval: str | None):
     if available_now:
         return writer.trigger(availableNow=True)
@@ -174,13 +198,15 @@ def start_report_stream(
     """Keep one report current as export lines arrive.
 
     ``lines`` is a streaming DataFrame of export lines (see
-    ``read_arriving_lines``).  Records and validation are those of the batch
-    job; invoice dates play no part, so late files count like any other.
+    ``read_arriving_lines``) or of records already parsed by the ingest
+    stream (see ``read_arriving_transactions``).  Records and validation are
+    those of the batch job; invoice dates play no part, so late files count
+    like any other.
     ``publish="snapshot"`` writes the whole cleaned, ordered report after
     every batch; ``publish="changes"`` writes only changed keys (see the
     module notes).  ``latest_report`` reads either form.
     """
-    totals = _TOTALS[report](read_transactions(lines))
+    totals = _TOTALS[report](_records(lines))
     if publish == "snapshot":
         mode, sink = "complete", publish_report(report, publish_dir)
     elif publish == "changes":
