@@ -63,21 +63,25 @@ def parse_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Batch jobs over the export lines; each writes its folders.
 
 def sales_per_country_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write net revenue per country from the export lines; return it."""
     out = fresh_run_dir(spark, "sales_per_country")
     return jobs.sales_per_country_job(export_lines(spark, tables_dir), out)
 
 
 def most_sold_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save units per description, rank the saved copy, write and return it."""
     out = fresh_run_dir(spark, "most_sold_products")
     return jobs.most_sold_products_job(export_lines(spark, tables_dir), out)
 
 
 def most_active_customers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save line items per customer, rank the saved copy, write and return it."""
     out = fresh_run_dir(spark, "most_active_customers")
     return jobs.most_active_customers_job(export_lines(spark, tables_dir), out)
 
 
 def all_reports_one_pass(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All three reports from one read of the export lines, each written."""
     out = fresh_run_dir(spark, "all_reports")
     return jobs.all_reports_one_pass(export_lines(spark, tables_dir), out)
 
@@ -104,22 +108,27 @@ def rank_saved_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Summaries over the export lines.
 
 def top_n_products(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """The n best-selling descriptions in the export lines, ranked."""
     return summaries.top_n_products(line_transactions(spark, tables_dir), n)
 
 
 def top_n_customers(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """The n most active known customers in the export lines, ranked."""
     return summaries.top_n_customers(line_transactions(spark, tables_dir), n)
 
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines read, lines filtered and rows written per report."""
     return summaries.run_summary(export_lines(spark, tables_dir))
 
 
 def anonymous_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of parsed records without a customer id."""
     return summaries.anonymous_share(line_transactions(spark, tables_dir))
 
 
 def approx_customer_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated number of distinct known customers."""
     return summaries.approx_customer_count(line_transactions(spark, tables_dir))
 
 
