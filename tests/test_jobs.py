@@ -5,6 +5,7 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 import tillroll as t
 from tillroll.plans.jobs import UnknownReportError, rank_saved_report, saved_tally_rankings
@@ -221,3 +222,21 @@ def test_reports_over_the_ingested_table(spark, lines, out_dir):
         want = [tuple(r) for r in report(read_transactions(lines)).collect()]
         assert [g[0] for g in got] == [w[0] for w in want]
         assert all(g[1] == pytest.approx(w[1], rel=1e-12) for g, w in zip(got, want))
+
+
+def test_single_file_keeps_order_across_many_partitions(spark, out_dir):
+    rows = [(f"k{(i * 7919) % 2000:05d}", (i * 104729) % 97) for i in range(2000)]
+    df = spark.createDataFrame(rows, "k string, n long").repartition(9)
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before, parts = spark.conf.get(key), spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set(key, "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "7")
+    try:
+        out = os.path.join(out_dir, "one_ordered")
+        write_report(df.orderBy(F.col("n").desc(), F.col("k").asc()), "k", "n", out, single_file=True)
+    finally:
+        spark.conf.set(key, before)
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+    assert len(glob.glob(os.path.join(out, "part-*"))) == 1
+    want = [f"{k}\t{n}" for k, n in sorted(rows, key=lambda r: (-r[1], r[0]))]
+    assert _lines_of(out) == want
