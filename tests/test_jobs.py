@@ -240,3 +240,20 @@ def test_single_file_keeps_order_across_many_partitions(spark, out_dir):
     assert len(glob.glob(os.path.join(out, "part-*"))) == 1
     want = [f"{k}\t{n}" for k, n in sorted(rows, key=lambda r: (-r[1], r[0]))]
     assert _lines_of(out) == want
+
+
+def test_nested_export_folders_are_read_whole(spark, out_dir):
+    # Export files made up for the test, filed per feed and year.
+    root = os.path.join(out_dir, "exports")
+    files = {
+        "feed00001/a.csv": "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country\n"
+                           "1,A,MUG,2,D,1.5,17850,France\n",
+        "feed00002/2025/b.csv": "2,A,MUG,3,D,1.5,17850,France\r\n",
+    }
+    for name, text in files.items():
+        os.makedirs(os.path.dirname(os.path.join(root, name)), exist_ok=True)
+        with open(os.path.join(root, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+    lines = read_lines(spark, root)
+    assert lines.count() == 3
+    assert [tuple(r) for r in t.sales_per_country(read_transactions(lines)).collect()] == [("France", 7.5)]

@@ -20,16 +20,25 @@ from tillroll.operators.cleaning import (
 )
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, format: str | None = None) -> DataFrame:
     """Read export lines.
 
     A Parquet table of lines (``line_id``, ``line`` and file metadata) is read
-    as it is.  Any other path is read as text files, one row per physical line
-    split at ``\\n`` only, so a stray ``\\r`` stays part of its line.
+    as it is; a path ending in ``.parquet`` is taken to be one, or pass
+    ``format="parquet"``.  Otherwise the path is a folder (or file) of CSV
+    export files, read with every file in every subfolder (exports are
+    usually filed per feed and day), one row per physical line split at
+    ``\\n`` only, so a stray ``\\r`` stays part of its line.  Compressed
+    files (``.gz``, ``.bz2``) are read as Spark reads them.
     """
-    if path.rstrip("/").endswith(".parquet"):
+    if format is None:
+        format = "parquet" if path.rstrip("/").endswith(".parquet") else "text"
+    if format == "parquet":
         return spark.read.parquet(path)
-    return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
+    if format != "text":
+        raise ValueError(f"unknown line format: {format!r}")
+    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
+    return reader.text(path).withColumnRenamed("value", "line")
 
 
 def spread_input(df: DataFrame, key: str | None = None) -> DataFrame:
