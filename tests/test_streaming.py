@@ -9,6 +9,7 @@ import tillroll as t
 from tillroll.streaming import (
     LINES_SCHEMA,
     latest_report,
+    read_arriving_csv_files,
     read_arriving_lines,
     read_arriving_transactions,
     start_ingest_stream,
@@ -129,3 +130,19 @@ def test_reports_from_the_ingested_stream(spark, waves, tmp_path):
                           ("most_active_customers", t.most_active_customers)):
         got = [tuple(r) for r in latest_report(spark, report, str(tmp_path / f"pub-{report}")).collect()]
         assert got == [tuple(r) for r in batch(t.read_transactions(everything)).collect()]
+
+
+def test_report_stream_over_landing_csv_files(spark, tmp_path):
+    landing, ckpt, publish = (str(tmp_path / p) for p in ("landing", "ckpt", "published"))
+    os.makedirs(landing)
+    texts = []
+    for name, _, lines in FILES:
+        with open(os.path.join(landing, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write("".join(line + "\n" for line in lines))
+        texts.extend(lines)
+        start_report_stream(read_arriving_csv_files(spark, landing, 1), "most_sold_products", ckpt, publish,
+                            available_now=True).awaitTermination()
+    everything = spark.createDataFrame([(i, bytearray(x.encode())) for i, x in enumerate(texts)],
+                                       "line_id long, line binary")
+    got = [tuple(r) for r in latest_report(spark, "most_sold_products", publish).collect()]
+    assert got == [tuple(r) for r in t.most_sold_products(t.read_transactions(everything)).collect()]

@@ -4,6 +4,7 @@ from tillroll.streaming.running_reports import (
     LINES_SCHEMA,
     TRANSACTIONS_SCHEMA,
     latest_report,
+    read_arriving_csv_files,
     read_arriving_lines,
     read_arriving_transactions,
     start_ingest_stream,
@@ -14,6 +15,7 @@ __all__ = [
     "LINES_SCHEMA",
     "TRANSACTIONS_SCHEMA",
     "latest_report",
+    "read_arriving_csv_files",
     "read_arriving_lines",
     "read_arriving_transactions",
     "start_ingest_stream",

@@ -72,6 +72,19 @@ def read_arriving_lines(spark: SparkSession, landing_dir: str, files_per_batch:
     return reader.parquet(landing_dir)
 
 
+def read_arriving_csv_files(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream of export lines from raw CSV files landing in ``landing_dir``.
+
+    Lines are split at ``\\n`` only, as in the batch reader.  These lines have
+    no ``line_id``; report streams need none, and the ingest stream needs
+    line files (``read_arriving_lines``) to carry the id.
+    """
+    reader = spark.readStream.option("lineSep", "\n")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.text(landing_dir).withColumnRenamed("value", "line")
+
+
 def read_arriving_transactions(spark: SparkSession, table_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream of parsed records from the table the ingest stream appends to.
 
