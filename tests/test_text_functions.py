@@ -71,3 +71,14 @@ def test_long_lines_split_without_blowing_up(spark):
     got = {r.i: list(r.f) for r in df.select("i", split_record("s").alias("f")).collect()}
     for i, s in enumerate(lines):
         assert got[i] == bf.split_line(s)
+
+
+def test_doubles_print_as_java_prints_them(spark):
+    from tillroll.functions.text import java_double_text
+
+    cases = {15.0: "15.0", 548.4: "548.4", 1.0e7: "1.0E7", 9999999.0: "9999999.0", 12345678.9: "1.23456789E7",
+             0.001: "0.001", 0.0009999: "9.999E-4", -0.0: "-0.0", 1e21: "1.0E21",
+             float("inf"): "Infinity", float("nan"): "NaN"}
+    df = spark.createDataFrame([(v,) for v in cases], "d double")
+    got = [r.s for r in df.select(java_double_text("d").alias("s")).collect()]
+    assert got == list(cases.values())

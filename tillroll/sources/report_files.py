@@ -37,7 +37,9 @@ def write_report(
     """Write an ordered report; fail without writing if ``path`` exists.
 
     ``df`` must already be in report order.  With ``partition_by``, each
-    value of that column gets its own sub-folder of ``path``.
+    value of that column gets its own sub-folder of ``path``.  The format
+    has no quoting, so keys must not hold a line break (keys parsed from
+    export lines never do).
     """
     ensure_absent(df.sparkSession, path)
     cols = [F.col(partition_by)] if partition_by else []
