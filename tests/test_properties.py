@@ -75,3 +75,26 @@ def test_customer_lines_plus_anonymous_equal_records(spark, sf_lines):
     # Ids holding a tab are dropped from the ranking; count them separately.
     tabbed = tx.where("customer_id LIKE '%\t%'").count()
     assert counted + tabbed + share.anonymous_rows == share.total_rows
+
+
+STAGED_TEXT = st.one_of(st.none(), TEXT)
+STAGED_ROW = st.tuples(
+    st.sampled_from(["1001", "C1002", "InvoiceNo", " InvoiceNo", None]),
+    STAGED_TEXT, st.one_of(st.none(), QTY), st.one_of(st.none(), PRICE),
+    st.one_of(st.none(), CUSTOMER), st.one_of(st.none(), COUNTRY),
+)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(STAGED_ROW, max_size=60))
+def test_staged_reports_match_rules_on_generated_rows(spark, rows):
+    # Staged rows made up for the test, with NULLs and blank values.
+    full = [dict(invoice_no=inv, stock_code="A1", description=d, quantity=q, invoice_date="D",
+                 unit_price=p, customer_id=c, country=k) for inv, d, q, p, c, k in rows]
+    schema = ", ".join(f"{name} string" for name in bf.FIELDS)
+    staged = spark.createDataFrame([tuple(r[n] for n in bf.FIELDS) for r in full], schema)
+    recs = [r for r in (bf.normalize_staged(row) for row in full) if r is not None]
+    tx = t.read_staged(staged)
+    _same([tuple(r) for r in t.sales_per_country(tx).collect()], bf.sales(recs))
+    assert [tuple(r) for r in t.most_sold_products(tx).collect()] == bf.products(recs)
+    assert [tuple(r) for r in t.most_active_customers(tx).collect()] == bf.customers(recs)
