@@ -18,6 +18,7 @@ from tillroll.plans.jobs import COMMANDS, UnknownReportError
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run the command line; returns the exit status."""
     args = sys.argv[1:] if argv is None else argv
     if len(args) != 3:
         print(__doc__.strip(), file=sys.stderr)

@@ -85,6 +85,7 @@ def to_long(c: Column | str) -> Column:
 
 
 def quote_count(c: Column | str) -> Column:
+    """Number of ``"`` characters in the value."""
     v = _col(c)
     return F.length(v) - F.length(F.replace(v, F.lit('"'), F.lit("")))
 

@@ -23,18 +23,22 @@ TALLY_TABLE = "saved_tally_lines"
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of the Parquet file of table ``name`` in ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table of raw export lines."""
     return read_lines(spark, table_path(tables_dir, LINES_TABLE))
 
 
 def staged_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staged line items, normalized to the transactions shape."""
     return read_staged(spark.read.parquet(table_path(tables_dir, STAGED_TABLE)))
 
 
 def line_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records parsed from the export lines."""
     return read_transactions(export_lines(spark, tables_dir))
 
 
