@@ -146,3 +146,23 @@ def test_report_stream_over_landing_csv_files(spark, tmp_path):
                                        "line_id long, line binary")
     got = [tuple(r) for r in latest_report(spark, "most_sold_products", publish).collect()]
     assert got == [tuple(r) for r in t.most_sold_products(t.read_transactions(everything)).collect()]
+
+
+def test_replayed_batches_are_published_once(spark, tmp_path):
+    from tillroll.streaming.running_reports import publish_changes, publish_report
+
+    # Made-up current totals, handed to the publishers twice for batch 0, as a
+    # replay after a crash would.
+    totals = spark.createDataFrame([("17850", 3), ("12583", 1)], "customer_id string, purchase_count long")
+    snapshot_dir, changes_dir = str(tmp_path / "snap"), str(tmp_path / "chg")
+    snapshot = publish_report("most_active_customers", snapshot_dir)
+    changes = publish_changes("most_active_customers", changes_dir, compact_every=1)
+    for _ in range(2):
+        snapshot(totals, 0)
+        changes(totals, 0)
+    assert len(os.listdir(snapshot_dir)) == 1
+    assert len(os.listdir(os.path.join(changes_dir, "changes"))) == 1
+    assert len(os.listdir(os.path.join(changes_dir, "snapshots"))) == 1
+    for folder in (snapshot_dir, changes_dir):
+        assert [tuple(r) for r in latest_report(spark, "most_active_customers", folder).collect()] == [
+            ("17850", 3), ("12583", 1)]
