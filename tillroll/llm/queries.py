@@ -13,7 +13,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import curve_packing, license_scan, prefix_tokens, token_files, warc_files
+from tillroll.llm import (
+    curve_packing,
+    importance,
+    license_scan,
+    near_duplicates,
+    prefix_tokens,
+    quality_rules,
+    token_files,
+    warc_files,
+)
+from tillroll.llm.storage import stored
 from tillroll.sources.storage import fresh_run_dir
 from tillroll.tables import table_path
 
@@ -70,3 +80,27 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     warc_files.write_archives(spark.read.parquet(table_path(tables_dir, "pages")), path)
     return warc_files.read_archives(spark, path).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(tables_dir, "labels"))
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents kept by importance resampling, with their log weights."""
+    known = labels(spark, tables_dir)
+    weighed = importance.weigh_documents(documents(spark, tables_dir, "doc_id", "text"), known).drop("text")
+    return importance.resample(stored(weighed, "weighed"), known).select("doc_id", "log_weight", F.lit(True).alias("kept"))
+
+
+def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's counts, and whether the quality rules keep it."""
+    measured = quality_rules.with_measures(documents(spark, tables_dir, "doc_id", "lang", "text")).drop("text")
+    return quality_rules.judge(stored(measured, "measured"), labels(spark, tables_dir)).select(
+        "doc_id", "measures.n_words", "measures.word_chars", "measures.n_symbols", "measures.n_dup_lines",
+        "measures.n_repeat_words", "base_failed", "kept")
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's group of near copies."""
+    return near_duplicates.near_duplicates(documents(spark, tables_dir, "doc_id", "text"))
