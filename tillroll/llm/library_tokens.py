@@ -9,23 +9,29 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 
-KEPT_PARTS = 500_000  # encoded parts that a task keeps at hand
+KEPT_PARTS = 250_000  # encoded parts that a task keeps at hand, and as many that it met before those
+_MARKS = ".,;:!?)]}*&%$#"
+_PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
+#: Byte-level vocabularies print each byte as one character: itself, or one from U+0100 on.
+BYTE_NAMES = {byte: 256 + n for n, byte in enumerate(sorted(set(range(256)) - set(_PRINTED)))}
 
 
 class PartEncoder:
     """Encode texts with a byte-level BPE or a BPE that drops white space.
 
     ``spaces_count`` says which: byte-level BPE gives a space to the word
-    after it.
+    after it, and the other kind puts letters in lower case.
     """
 
     def __init__(self, tokenizer, spaces_count: bool):
-        self.tokenizer = tokenizer
+        self.tokenizer, self.model = tokenizer, tokenizer.model
         self.spaces_count = spaces_count
         self._parts: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(found.ids, "<u4").tobytes() for found in
@@ -39,15 +45,47 @@ class PartEncoder:
         first, *rest = text.split(" ")
         return [first, *[" " + part for part in rest]]
 
+    def _letters(self, part: str) -> str | None:
+        """A part of letters alone as the vocabulary prints it, or None for other parts."""
+        if self.spaces_count:
+            if not part.removeprefix(" ").isalpha():
+                return None
+        else:
+            part = part.lower() if part.isascii() else "".join(map(str.lower, part))
+            if not part.isalpha() or not is_normalized("NFC", part):
+                return None
+        return part.encode().decode("latin-1").translate(BYTE_NAMES)
+
+    def _learn(self, parts: set[str]) -> None:
+        """Encode parts that are not at hand.
+
+        Letters and the marks behind them are separate words to the
+        tokenizer.  Its model takes letters directly; all else goes the whole way.
+        """
+        kept, older, rest = self._parts, self._older, []
+        marks = {mark for part in parts if (mark := part[len(part.rstrip(_MARKS)):]) not in kept}
+        kept.update(zip(marks, self._encode(list(marks))))
+        for part in parts:
+            found = older.get(part)
+            if found is None:
+                word = part.rstrip(_MARKS)
+                letters = self._letters(word) if word else None
+                if letters is None:
+                    rest.append(part)
+                    continue
+                found = np.array([token.id for token in self.model.tokenize(letters)], "<u4").tobytes() + kept[part[len(word):]]
+            kept[part] = found
+        kept.update(zip(rest, self._encode(rest)))
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of whole texts as little-endian 32-bit integers (NULL: none)."""
-        kept, all_parts = self._parts, [self._split(text or "") for text in texts]
+        all_parts = [self._split(text or "") for text in texts]
+        kept = self._parts
         missing = {part for parts in all_parts for part in parts if part not in kept}
         if len(kept) + len(missing) > KEPT_PARTS:
-            kept.clear()
-            missing = {part for parts in all_parts for part in parts}
-        missing = list(missing)
-        kept.update(zip(missing, self._encode(missing)))
+            self._older, self._parts = kept, {}
+            kept, missing = self._parts, {part for parts in all_parts for part in parts}
+        self._learn(missing)
         return [b"".join([kept[part] for part in parts]) for parts in all_parts]
 
 
@@ -64,7 +102,7 @@ def load_encoder(tokenizer_file: str) -> PartEncoder:
     return PartEncoder(Tokenizer.from_file(tokenizer_file), spaces_count)
 
 
-def slices(texts: list[str | None], chars: int = 4_000_000):
+def slices(texts: list[str | None], chars: int = 2_000_000):
     """Runs of texts of about ``chars`` characters each."""
     start = size = 0
     for row, text in enumerate(texts):

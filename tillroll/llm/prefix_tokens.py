@@ -23,7 +23,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MARK = "▁"  # stands for a space
-KEPT_WORDS = 500_000  # encoded words that a task keeps at hand
+KEPT_WORDS = 250_000  # encoded words that a task keeps at hand, and as many that it met before those
 _WORD = re.compile(f"{MARK}+[^{MARK}]*")
 
 
@@ -53,6 +53,7 @@ class PrefixEncoder:
         self.automaton.make_automaton()
         self._firm: dict[tuple[str, str], bool] = {}
         self._words: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def _merge(self, text: str) -> list[str]:
         """Join the best-scored neighbours again and again: the definition of BPE."""
@@ -110,9 +111,10 @@ class PrefixEncoder:
             return b"".join([kept[word] for word in words])
         except KeyError:
             if len(kept) >= KEPT_WORDS:
-                kept.clear()
+                self._older, self._words = kept, {}
+                kept = self._words
             for word in {word for word in words if word not in kept}:
-                kept[word] = self.encode_word(MARK + word).tobytes()
+                kept[word] = self._older.get(word) or self.encode_word(MARK + word).tobytes()
             return b"".join([kept[word] for word in words])
 
     def decode(self, ids) -> str:
