@@ -63,6 +63,13 @@ class PartEncoder:
         tokenizer.  Its model takes letters directly; all else goes the whole way.
         """
         kept, older, rest = self._parts, self._older, []
+        # A line break alone between two words is a word of its own.
+        broken = {part: part.split("\n") for part in parts if self.spaces_count and "\n" in part and part not in older}
+        broken = {part: lines for part, lines in broken.items() if all(lines) and len(part.split()) == len(lines)}
+        if broken:
+            self._learn({"\n"}.union(*broken.values()) - {line for lines in broken.values() for line in lines if line in kept})
+            kept.update((part, kept["\n"].join([kept[line] for line in lines])) for part, lines in broken.items())
+            parts = parts - set(broken)
         marks = {mark for part in parts if (mark := part[len(part.rstrip(_MARKS)):]) not in kept}
         kept.update(zip(marks, self._encode(list(marks))))
         for part in parts:
