@@ -23,7 +23,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MARK = "▁"  # stands for a space
-KEPT_WORDS = 250_000  # encoded words that a task keeps at hand, and as many that it met before those
+KEPT_WORDS = 500_000  # encoded words that a task keeps at hand, and as many that it met before those
 _WORD = re.compile(f"{MARK}+[^{MARK}]*")
 
 
@@ -68,26 +68,24 @@ class PrefixEncoder:
         return parts
 
     def _stands(self, left: str, right: str) -> bool:
-        found = self._firm.get((left, right))
-        if found is None:
-            if len(self._firm) > 4 * KEPT_WORDS:
-                self._firm.clear()
-            found = self._firm[left, right] = self._merge(left + right) == [left, right]
-        return found
+        """Whether two pieces stay as they are when they stand side by side."""
+        if len(self._firm) > 4 * KEPT_WORDS:
+            self._firm.clear()
+        self._firm[left, right] = self._merge(left + right) == [left, right]
+        return self._firm[left, right]
 
     def encode_word(self, word: str) -> array:
         """Ids of one word by its prefix table."""
-        last: list[str] = [""] * len(word)  # the last piece of each prefix
-        ending: list[list[str]] = [[] for _ in word]
+        last, known, firm = list(word), -1, self._firm  # the last piece of each prefix; a character without one stands alone
         for end, piece in self.automaton.iter(word):
-            ending[end].append(piece)
-        for end, pieces in enumerate(ending):
-            last[end] = word[end]  # a character without a piece stands alone
-            for piece in pieces:
-                before = end - len(piece)
-                if before < 0 or self._stands(last[before], piece):
-                    last[end] = piece
-                    break
+            if end == known:
+                continue
+            before = end - len(piece)
+            if before >= 0:
+                stands = firm.get((last[before], piece))
+                if not (self._stands(last[before], piece) if stands is None else stands):
+                    continue
+            last[end], known = piece, end
         found, end = [], len(word) - 1
         while end >= 0:
             piece = last[end]
