@@ -15,6 +15,7 @@ from tillroll.streaming import (
     start_ingest_stream,
     start_report_stream,
 )
+from tillroll.streaming.running_reports import UsedPublishFolderError
 
 # Export lines made up for the test, grouped by the file they arrive in.
 # They include a repeated line, returns, a stray quote, a header, a blank
@@ -148,21 +149,57 @@ def test_report_stream_over_landing_csv_files(spark, tmp_path):
     assert got == [tuple(r) for r in t.most_sold_products(t.read_transactions(everything)).collect()]
 
 
-def test_replayed_batches_are_published_once(spark, tmp_path):
-    from tillroll.streaming.running_reports import publish_changes, publish_report
-
-    # Made-up current totals, handed to the publishers twice for batch 0, as a
-    # replay after a crash would.
-    totals = spark.createDataFrame([("17850", 3), ("12583", 1)], "customer_id string, purchase_count long")
-    snapshot_dir, changes_dir = str(tmp_path / "snap"), str(tmp_path / "chg")
-    snapshot = publish_report("most_active_customers", snapshot_dir)
-    changes = publish_changes("most_active_customers", changes_dir, compact_every=1)
-    for _ in range(2):
-        snapshot(totals, 0)
-        changes(totals, 0)
-    assert len(os.listdir(snapshot_dir)) == 1
-    assert len(os.listdir(os.path.join(changes_dir, "changes"))) == 1
-    assert len(os.listdir(os.path.join(changes_dir, "snapshots"))) == 1
-    for folder in (snapshot_dir, changes_dir):
-        assert [tuple(r) for r in latest_report(spark, "most_active_customers", folder).collect()] == [
-            ("17850", 3), ("12583", 1)]
+REPORTS = [("sales_per_country", t.sales_per_country), ("most_sold_products", t.most_sold_products),
+           ("most_active_customers", t.most_active_customers)]
+
+
+@pytest.mark.parametrize("publish", ["snapshot", "changes"])
+@pytest.mark.parametrize("report,batch", REPORTS)
+def test_restart_after_a_published_batch_was_not_committed(spark, waves, tmp_path, report, batch, publish):
+    files, everything = waves
+    landing, ckpt, out = (str(tmp_path / p) for p in ("landing", "ckpt", "published"))
+
+    def run():
+        query = start_report_stream(read_arriving_lines(spark, landing, 1), report, ckpt, out, available_now=True,
+                                    publish=publish, compact_every=2)
+        query.awaitTermination()
+        return query
+
+    for wave in files[:2]:
+        wave.coalesce(1).write.mode("append").parquet(landing)
+    run()
+    commits = os.path.join(ckpt, "commits")
+    last = max((name for name in os.listdir(commits) if name.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):  # as if the run had stopped between publishing and committing
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    files[2].coalesce(1).write.mode("append").parquet(landing)
+    run()
+    got = [tuple(r) for r in latest_report(spark, report, out).collect()]
+    assert got == [tuple(r) for r in batch(t.read_transactions(everything)).collect()]
+
+
+@pytest.mark.parametrize("publish", ["snapshot", "changes"])
+def test_new_checkpoint_with_a_used_folder_is_refused(spark, waves, tmp_path, publish):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "published")
+    waves[0][0].write.parquet(landing)
+    start = lambda ckpt: start_report_stream(read_arriving_lines(spark, landing), "most_active_customers", str(tmp_path / ckpt),
+                                             out, available_now=True, publish=publish)
+    start("one").awaitTermination()
+    with pytest.raises(UsedPublishFolderError, match="another checkpoint"):
+        start("two")
+
+
+@pytest.mark.parametrize("publish,folder", [("snapshot", "."), ("changes", "changes")])
+def test_published_batches_are_bounded(spark, waves, tmp_path, publish, folder):
+    _, everything = waves
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "published")
+    everything.repartition(9).write.parquet(landing)
+    query = start_report_stream(read_arriving_lines(spark, landing, 1), "most_active_customers", str(tmp_path / "ckpt"), out,
+                                available_now=True, publish=publish, compact_every=2, keep_batches=3)
+    query.awaitTermination()
+    assert len(query.recentProgress) > 5
+    assert len(os.listdir(os.path.join(out, folder))) <= 4
+    keys = {r.customer_id for r in latest_report(spark, "most_active_customers", out).collect()}
+    assert keys == {r.customer_id for r in t.most_active_customers(t.read_transactions(everything)).collect()}
+    assert query.recentProgress[-1]["stateOperators"][0]["numRowsTotal"] == len(keys)

@@ -154,3 +154,20 @@ def split_record(c: Column | str) -> Column:
 def java_double_text(c: Column | str) -> Column:
     """Render a double as Java's ``Double.toString`` does (15.0, 548.4, 1.0E7)."""
     return _col(c).cast("string")
+
+
+def to_time(c: Column | str) -> Column:
+    """Invoice date and time: ``M/D/YYYY H:MM`` or ``YYYY-MM-DD HH:MM:SS``, else NULL.
+
+    Month, day and hour of the first form have one or two digits.  Dates that
+    do not exist give NULL.
+    """
+    value = _col(c)
+    american = r"\A([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})\z"
+    plain = r"\A([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
+
+    def time(pattern: str, *groups: int) -> Column:
+        parts = [F.regexp_extract(value, pattern, g).cast("int") if g else F.lit(0) for g in groups]
+        return F.when(value.rlike(pattern), F.try_make_timestamp_ntz(*parts[:5], parts[5].cast("decimal(16,6)")))
+
+    return F.coalesce(time(american, 3, 1, 2, 4, 5, 0), time(plain, 1, 2, 3, 4, 5, 6))

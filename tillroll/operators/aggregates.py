@@ -50,7 +50,10 @@ def counts_for_customers():
     return F.col("customer_id") != ""
 
 
-def report_totals(measured: DataFrame) -> DataFrame:
+INPUT = "input"
+
+
+def report_totals(measured: DataFrame, count_input: bool = False) -> DataFrame:
     """Totals of all three reports from one scan and one shuffle.
 
     ``measured`` is the transactions table after ``parse_measures``.  Every
@@ -62,26 +65,30 @@ def report_totals(measured: DataFrame) -> DataFrame:
     - ``units``: summed units (most sold products).
 
     Each report keeps its own validation: a return subtracts from sales,
-    is ignored by products and counts for customers.
+    is ignored by products and counts for customers.  With ``count_input``,
+    ``measured`` holds every line, with the flags ``header`` and ``complete``,
+    and one more group, ``INPUT``, counts them all.
     """
+    usable = ~F.col("header") & F.col("complete") if count_input else F.lit(True)
 
-    def entry(report: str, accepted, key: str, revenue, units):
+    def entry(report: str, accepted, key: str | None, revenue, units):
         return F.when(
             accepted,
             F.struct(
                 F.lit(report).alias("report"),
-                F.col(key).alias("key"),
+                (F.col(key) if key else F.lit("")).alias("key"),
                 revenue.cast("double").alias("revenue"),
                 units.cast("long").alias("units"),
             ),
         )
 
     entries = F.array(
-        entry(SALES_PER_COUNTRY, counts_for_sales(), "country",
+        *([entry(INPUT, F.lit(True), None, F.lit(None), F.lit(None))] if count_input else []),
+        entry(SALES_PER_COUNTRY, usable & counts_for_sales(), "country",
               F.col("qty") * F.col("price"), F.lit(None)),
-        entry(MOST_SOLD_PRODUCTS, counts_for_products(), "description",
+        entry(MOST_SOLD_PRODUCTS, usable & counts_for_products(), "description",
               F.lit(None), F.col("units")),
-        entry(MOST_ACTIVE_CUSTOMERS, counts_for_customers(), "customer_id",
+        entry(MOST_ACTIVE_CUSTOMERS, usable & counts_for_customers(), "customer_id",
               F.lit(None), F.lit(None)),
     )
     tagged = (

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -193,7 +194,7 @@ def all_reports_one_pass(lines: DataFrame, output_root: str) -> DataFrame:
     # folders; submitting them together lets Spark schedule their tasks side
     # by side instead of leaving the cluster idle between small jobs.
     with ThreadPoolExecutor(max_workers=len(REPORTS)) as pool:
-        parts = list(pool.map(finish, REPORTS))
+        parts = list(pool.map(inheritable_thread_target(finish), REPORTS))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 

@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.aggregates import REPORTS, report_totals, survives_output
-from tillroll.operators.cleaning import label_is_printable, parse_measures
+from tillroll.operators.aggregates import INPUT, REPORTS, report_totals, survives_output
+from tillroll.operators.cleaning import label_is_printable
 from tillroll.operators.ordering import top_n
 from tillroll.operators.cleaning import clean_report_labels
 from tillroll.plans.reports import country_revenue, customer_lines, most_active_customers, most_sold_products
-from tillroll.sources.transactions import read_transactions
+from tillroll.sources.transactions import sort_out_lines
 
 
 def run_summary(lines: DataFrame) -> DataFrame:
@@ -26,21 +26,16 @@ def run_summary(lines: DataFrame) -> DataFrame:
     validation; a record whose group is later dropped by label clean-up still
     reached the grouping.  ``output_records`` is the number of report rows.
 
-    The three reports come from one tagged aggregation over the parsed
-    lines; the line count reads no columns at all.
+    The three reports and the count of lines come from one tagged aggregation,
+    so the lines are read once.
     """
-    totals = report_totals(parse_measures(read_transactions(lines)))
+    totals = report_totals(sort_out_lines(lines), count_input=True)
     per_report = totals.groupBy("report").agg(
         F.sum("records").alias("reached"),
         F.count_if(survives_output()).alias("output_records"),
     )
-    line_count = lines.select(F.lit(None).cast("string").alias("report"),
-                              F.lit(None).cast("long").alias("reached"),
-                              F.lit(None).cast("long").alias("output_records"),
-                              F.lit(1).cast("long").alias("line"))
-    stacked = per_report.withColumn("line", F.lit(None).cast("long")).unionByName(line_count)
-    one = stacked.agg(
-        F.coalesce(F.sum("line"), F.lit(0)).alias("input_records"),
+    one = per_report.agg(
+        F.coalesce(F.sum(F.when(F.col("report") == INPUT, F.col("reached"))), F.lit(0)).alias("input_records"),
         *[
             F.coalesce(F.sum(F.when(F.col("report") == r, F.col(c))), F.lit(0)).alias(f"{i}_{c}")
             for i, r in enumerate(REPORTS)
@@ -122,19 +117,27 @@ def country_revenue_share(tx: DataFrame) -> DataFrame:
     ``revenue_share`` is the country's revenue over the total of all
     countries and ``cumulative_share`` the running total of shares in this
     order, which shows how few countries carry most of the revenue.  Shares
-    are NULL when the total is zero; returns can make a share negative.  The
-    windows span one row per country, a list that does not grow with the
-    number of lines.
+    are NULL when the total is zero; returns can make a share negative.
+
+    Countries are free text, so there may be very many.  They are summed up
+    within bands of revenue, a band for each power of two, and the sums of the
+    bands above (a few thousand at most) are added.
     """
+    size = F.abs("revenue")
+    band = F.when(F.isnan("revenue"), 9999).when(size == 0, 0).otherwise(
+        F.signum("revenue") * F.when(size == float("inf"), 5000).otherwise(F.floor(F.log2(size)) + 1100)).cast("int")
+    countries = country_revenue(tx).withColumn("band", band)
+    bands = countries.groupBy("band").agg(F.sum("revenue").alias("revenue")) \
+        .agg(F.collect_list(F.struct("band", "revenue")).alias("bands"))
+    add = lambda rows: F.aggregate(rows, F.lit(0.0), lambda total, row: total + row["revenue"])
     order = [F.col("revenue").desc(), F.col("country").asc()]
-    everything = Window.partitionBy()
-    running = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = F.sum("revenue").over(everything)
-    return country_revenue(tx).select(
+    running = Window.partitionBy("band").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    above = add(F.filter("bands", lambda row: row["band"] > F.col("band")))
+    return countries.withColumn("running", F.sum("revenue").over(running)).join(F.broadcast(bands)).select(
         "country",
         "revenue",
-        F.try_divide(F.col("revenue"), total).alias("revenue_share"),
-        F.try_divide(F.sum("revenue").over(running), total).alias("cumulative_share"),
+        F.try_divide(F.col("revenue"), add(F.col("bands"))).alias("revenue_share"),
+        F.try_divide(F.col("running") + above, add(F.col("bands"))).alias("cumulative_share"),
     ).orderBy(*order)
 
 

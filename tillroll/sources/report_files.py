@@ -43,9 +43,10 @@ def write_report(
     """
     ensure_absent(df.sparkSession, path)
     cols = [F.col(partition_by)] if partition_by else []
-    out = df.select(*cols, report_line(key, measure, measure_type).alias("value"))
     if single_file:
-        out = out.coalesce(1)
+        # Ranges put together in one task are not sure to stay in order, so each row's place goes along.
+        df = df.withColumn("_place", F.monotonically_increasing_id()).repartition(1).sortWithinPartitions("_place")
+    out = df.select(*cols, report_line(key, measure, measure_type).alias("value"))
     writer = out.write.mode("errorifexists").option("lineSep", LINE_SEPARATOR)
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -112,8 +113,8 @@ def report_from_lines(
     The measure follows the last tab, so a key holding a tab is kept whole.
     Columns named in ``keep`` are passed through in front.
     """
-    cut = F.regexp_extract("value", r"\A(.*)\t([^\t]*)\z", 1)
-    raw = F.regexp_extract("value", r"\A(.*)\t([^\t]*)\z", 2)
+    raw = F.substring_index("value", "\t", -1)
+    cut = F.substring("value", F.lit(1), F.length("value") - F.length(raw) - 1)
     number = to_double(raw) if measure_type == "double" else to_long(raw)
     return lines.select(*keep, cut.alias(key), number.alias(measure))
 

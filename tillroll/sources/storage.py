@@ -40,6 +40,12 @@ def list_subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder with all it holds; only for folders that the caller wrote in this run."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """Paths matching a Hadoop glob pattern (empty if none)."""
     fs, p = _fs_path(spark, pattern)

@@ -8,12 +8,17 @@ left as text; ``parse_measures`` types them later, per report.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillroll.functions.text import decode_utf8, strip
 from tillroll.operators.cleaning import (
+    FIELDS,
+    HEADER_PREFIX,
     decode_lines,
     drop_headers,
     drop_short_records,
     normalize_staged,
+    parse_measures,
     project_fields,
     split_fields,
     unquote_description,
@@ -41,50 +46,54 @@ def read_lines(spark: SparkSession, path: str, format: str | None = None) -> Dat
     return reader.text(path).withColumnRenamed("value", "line")
 
 
-def spread_input(df: DataFrame, key: str | None = None) -> DataFrame:
-    """Spread a coarse batch input over every core of the session.
+def scan_transactions(lines: DataFrame, partitions: int | None = None) -> DataFrame:
+    """One row per non-header line with ``value`` text and split ``fields``.
 
-    A file with a single row group, or one gzip file, is read by one task,
-    which leaves the rest of the cluster idle while that task parses every
-    line.  When the scan yields fewer partitions than the session's default
-    parallelism, the rows are spread: hash-partitioned by ``key`` when it is
-    a unique id, otherwise round-robin, so repeated lines cannot pile up in
-    one task (Spark sorts before a round-robin split, so a retried task gets
-    the same rows).  A large input already has more partitions than cores
-    and is returned untouched, with no shuffle.
+    A file with a single row group, or one gzip file, is parsed by one task.
+    Give ``partitions`` to spread the lines of such an input over so many
+    tasks first, at the price of a shuffle of all lines.
     """
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    if key and key in df.columns:
-        return df.repartition(target, key)
-    return df.repartition(target)
-
-
-def scan_transactions(lines: DataFrame) -> DataFrame:
-    """One row per non-header line with ``value`` text and split ``fields``."""
     column = "line" if "line" in lines.columns else "value"
-    spread = spread_input(lines.select(*[c for c in ("line_id", column) if c in lines.columns]), "line_id")
-    return drop_headers(spread, column).transform(decode_lines, column).transform(split_fields)
+    lines = lines.select(*[c for c in ("line_id", column) if c in lines.columns])
+    if partitions:
+        lines = lines.repartition(partitions, *[c for c in ("line_id",) if c in lines.columns])
+    return drop_headers(lines, column).transform(decode_lines, column).transform(split_fields)
 
 
-def read_transactions(lines: DataFrame) -> DataFrame:
+def read_transactions(lines: DataFrame, partitions: int | None = None) -> DataFrame:
     """Parse export lines into the transactions table.
 
     Drops header lines, blank lines and records with fewer than eight fields
     (truncated lines, or lines where a stray quote swallowed the separators).
-    Repeated lines stay separate rows.
+    Repeated lines stay separate rows.  ``partitions`` spreads a coarse input
+    first (see ``scan_transactions``).
     """
     return (
-        lines.transform(scan_transactions)
+        scan_transactions(lines, partitions)
         .transform(drop_short_records)
         .transform(project_fields)
         .transform(unquote_description)
     )
 
 
+def sort_out_lines(lines: DataFrame) -> DataFrame:
+    """Every export line with ``header`` and ``complete`` flags and typed fields.
+
+    Headers and lines with fewer than eight fields stay, so that they can be
+    counted or set aside in the same pass that parses the others.
+    """
+    column = "line" if "line" in lines.columns else "value"
+    keep = [c for c in ("line_id", column) if c in lines.columns]
+    raw = lines.select(*keep, F.col(column).alias("_raw"))
+    text = raw.select(*[c for c in keep if c != column], "_raw", decode_utf8("_raw").alias("value"))
+    split = split_fields(text)
+    fields = [strip(F.get("fields", i)).alias(name) for i, name in enumerate(FIELDS)]
+    sorted_out = split.select(
+        *[c for c in keep if c != column], F.col("_raw").alias("line"),
+        F.col("value").startswith(HEADER_PREFIX).alias("header"), (F.size("fields") >= len(FIELDS)).alias("complete"), *fields)
+    return parse_measures(unquote_description(sorted_out))
+
+
 def read_staged(staged: DataFrame) -> DataFrame:
     """Transactions table from line items already loaded into text columns."""
     return normalize_staged(staged)

@@ -37,7 +37,7 @@ from tillroll.operators.ordering import order_by_key, order_by_measure
 from tillroll.plans.jobs import REPORT_COLUMNS
 from tillroll.plans.reports import country_revenue, customer_lines, product_units
 from tillroll.sources.report_files import read_report, write_report
-from tillroll.sources.storage import list_subfolders, matching_paths, path_exists
+from tillroll.sources.storage import delete_folder, list_subfolders, matching_paths, path_exists
 from tillroll.sources.transactions import read_transactions
 
 # Schema of landed export-line files (the columns of the lines table).
@@ -111,9 +111,28 @@ def _trigger(writer, available_now: bool, interval: str | None):
     return writer
 
 
-def _batch_published(spark: SparkSession, publish_dir: str, batch_id: int) -> bool:
-    """True when some attempt already published this batch completely."""
-    return bool(matching_paths(spark, f"{publish_dir}/{batch_id:012d}-*/_SUCCESS"))
+class UsedPublishFolderError(RuntimeError):
+    """Raised when a new stream would publish beside the batches of another."""
+
+
+def _refuse_used_folder(spark: SparkSession, checkpoint_dir: str, publish_dir: str) -> None:
+    """A new checkpoint numbers its batches from 0, so older ones would pass for newer."""
+    if not path_exists(spark, f"{checkpoint_dir}/metadata") and list_subfolders(spark, publish_dir):
+        raise UsedPublishFolderError(
+            f"{publish_dir} holds batches of another checkpoint than {checkpoint_dir}; publish to a new folder")
+
+
+class _Written:
+    """Folders that this run has published, to drop the oldest of them."""
+
+    def __init__(self, keep: int | None):
+        self.keep = keep
+        self.folders: list[str] = []
+
+    def add(self, spark: SparkSession, folder: str) -> None:
+        self.folders.append(folder)
+        while self.keep and len(self.folders) > self.keep:
+            delete_folder(spark, self.folders.pop(0))
 
 
 def _newest_published(spark: SparkSession, publish_dir: str) -> str | None:
@@ -125,20 +144,28 @@ def _newest_published(spark: SparkSession, publish_dir: str) -> str | None:
     return None
 
 
-def publish_report(report: str, publish_dir: str):
-    """A ``foreachBatch`` function that writes the current report once per batch."""
+def publish_report(report: str, publish_dir: str, keep_batches: int | None = None):
+    """A ``foreachBatch`` function that writes the current report after each batch.
+
+    A batch that runs again after a stop is written again, to a folder of its
+    own: Spark must read it to bring its state up to date.
+    """
     key, measure, kind = REPORT_COLUMNS[report]
+    written = _Written(keep_batches)
 
     def publish(current: DataFrame, batch_id: int) -> None:
         spark = current.sparkSession
-        if _batch_published(spark, publish_dir, batch_id):
-            return
-        if report == SALES_PER_COUNTRY:
-            ordered = order_by_key(current, key)
-        else:
-            ordered = order_by_measure(clean_report_labels(current, key), key, measure)
-        target = f"{publish_dir}/{batch_id:012d}-{uuid.uuid4().hex}"
-        write_report(ordered, key, measure, target, measure_type=kind)
+        current = current.persist()  # a sort reads its input twice, and the state must be updated once
+        try:
+            if report == SALES_PER_COUNTRY:
+                ordered = order_by_key(current, key)
+            else:
+                ordered = order_by_measure(clean_report_labels(current, key), key, measure)
+            target = f"{publish_dir}/{batch_id:012d}-{uuid.uuid4().hex}"
+            write_report(ordered, key, measure, target, measure_type=kind)
+        finally:
+            current.unpersist()
+        written.add(spark, target)
 
     return publish
 
@@ -174,25 +201,28 @@ def _change_state(spark: SparkSession, report: str, publish_dir: str, upto: int
     return _consolidate(rows, key, measure)
 
 
-def publish_changes(report: str, publish_dir: str, compact_every: int):
+def publish_changes(report: str, publish_dir: str, compact_every: int, keep_batches: int | None = None):
     """A ``foreachBatch`` function writing the keys a batch changed.
 
     Every ``compact_every`` batches the change sets are folded into a new
     snapshot, so readers never combine more than that many change sets.
     """
     key, measure, _ = REPORT_COLUMNS[report]
+    # A reader needs the change sets since the last snapshot, or since the one before while that is written.
+    changes = _Written(keep_batches and max(keep_batches, 2 * compact_every))
+    snapshots = _Written(keep_batches and max(2, keep_batches // compact_every))
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        if not matching_paths(spark, f"{publish_dir}/changes/{batch_id:012d}-*/_SUCCESS"):
-            target = f"{publish_dir}/changes/{batch_id:012d}-{uuid.uuid4().hex}"
-            changed.select(key, measure, F.lit(batch_id).cast("long").alias("batch")).write.parquet(target)
-        if batch_id % compact_every == compact_every - 1 and not matching_paths(
-            spark, f"{publish_dir}/snapshots/{batch_id:012d}-*/_SUCCESS"
-        ):
+        target = f"{publish_dir}/changes/{batch_id:012d}-{uuid.uuid4().hex}"
+        changed.select(key, measure, F.lit(batch_id).cast("long").alias("batch")).write.parquet(target)
+        if batch_id % compact_every == compact_every - 1:
             state = _change_state(spark, report, publish_dir, upto=batch_id)
             if state is not None:
-                state.write.parquet(f"{publish_dir}/snapshots/{batch_id:012d}-{uuid.uuid4().hex}")
+                folder = f"{publish_dir}/snapshots/{batch_id:012d}-{uuid.uuid4().hex}"
+                state.write.parquet(folder)
+                snapshots.add(spark, folder)
+        changes.add(spark, target)
 
     return publish
 
@@ -207,6 +237,7 @@ def start_report_stream(
     interval: str | None = None,
     publish: str = "snapshot",
     compact_every: int = 20,
+    keep_batches: int | None = None,
 ) -> StreamingQuery:
     """Keep one report current as export lines arrive.
 
@@ -218,14 +249,20 @@ def start_report_stream(
     ``publish="snapshot"`` writes the whole cleaned, ordered report after
     every batch; ``publish="changes"`` writes only changed keys (see the
     module notes).  ``latest_report`` reads either form.
+
+    With ``keep_batches``, a run deletes its own oldest published batches
+    beyond that number (change sets only once snapshots hold them).  Give each
+    checkpoint a publish folder of its own; a new checkpoint with a used
+    folder is refused.
     """
+    _refuse_used_folder(lines.sparkSession, checkpoint_dir, publish_dir)
     totals = _TOTALS[report](_records(lines))
     if publish == "snapshot":
-        mode, sink = "complete", publish_report(report, publish_dir)
+        mode, sink = "complete", publish_report(report, publish_dir, keep_batches)
     elif publish == "changes":
         if compact_every < 1:
             raise ValueError("compact_every must be at least 1")
-        mode, sink = "update", publish_changes(report, publish_dir, compact_every)
+        mode, sink = "update", publish_changes(report, publish_dir, compact_every, keep_batches)
     else:
         raise ValueError(f"unknown publish mode: {publish!r}")
     writer = (

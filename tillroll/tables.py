@@ -1,7 +1,7 @@
 """Every job run over a folder of Parquet tables.
 
 Each function takes a session and a folder holding ``retail_csv_lines``,
-``staged_line_items`` and ``saved_tally_lines`` (one Parquet file per
+``staged_line_items``, ``saved_tally_lines`` and ``ledger_csv_lines`` (one Parquet file per
 table, named after it) and returns the job's result as a DataFrame.  Jobs
 that write report folders write them to a fresh folder under the session's
 shared work folder (``spark.checkpoint.dir``).
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.cleaning import parse_measures as typed_measures
-from tillroll.plans import jobs, reports, summaries
+from tillroll.plans import customers, jobs, rejected, reports, summaries
 from tillroll.sources.storage import fresh_run_dir
 from tillroll.sources.transactions import ingest_transactions as write_transactions
 from tillroll.sources.transactions import read_lines, read_staged, read_transactions
@@ -20,6 +20,7 @@ from tillroll.sources.transactions import read_lines, read_staged, read_transact
 LINES_TABLE = "retail_csv_lines"
 STAGED_TABLE = "staged_line_items"
 TALLY_TABLE = "saved_tally_lines"
+LEDGER_TABLE = "ledger_csv_lines"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -145,3 +146,31 @@ def country_revenue_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_activity_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Known customers and their line items by power-of-two activity buckets."""
     return summaries.customer_activity_tail(line_transactions(spark, tables_dir))
+
+
+# Customers, returns and rejected lines.
+
+def invoices_per_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Known customers by their number of distinct invoices."""
+    return customers.invoices_per_customer(line_transactions(spark, tables_dir))
+
+
+def revenue_per_country_net_of_credit_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net revenue per country from the ledger's exports, where credit notes always subtract."""
+    ledger = read_lines(spark, table_path(tables_dir, LEDGER_TABLE))
+    return customers.revenue_net_of_credit_notes(read_transactions(ledger))
+
+
+def returns_matched_to_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returned lines with the latest earlier sale of the same product to the same customer."""
+    return customers.returns_matched_to_sales(line_transactions(spark, tables_dir))
+
+
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many customers of each first month buy again in later months."""
+    return customers.customer_retention(line_transactions(spark, tables_dir))
+
+
+def rejected_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Set aside every export line that a report leaves out, with the reason."""
+    return rejected.rejected_lines_job(export_lines(spark, tables_dir), fresh_run_dir(spark, "rejected-lines"))
