@@ -59,14 +59,14 @@ def shingle_classes(docs: DataFrame, text: str = "text") -> DataFrame:
     return found.select(*[c for c in docs.columns if c != text], F.col("_set.n").alias("n_shingles"), F.col("_set.class").alias("class"))
 
 
-def _chunks(docs: DataFrame, text: str, buckets: int) -> DataFrame:
-    """Shingle sets of many documents at a time, dealt out by ranges of hashes.
+def _chunks(docs: DataFrame, text: str, bits: int) -> DataFrame:
+    """Shingle sets of many documents at a time, dealt out by the first ``bits`` bits of hashes.
 
-    A row has a chunk's distinct ``hashes`` within a range, how many sets
+    These are eight or more, so a hash travels without its first byte.  A row has a chunk's distinct ``hashes`` within a range, how many sets
     hold each (``counts``), and which (``sets``).  The row of the chunk's first range
     also lists the sets' ``classes`` and ``sizes``.
     """
-    edges = np.array([(i << 64) // buckets for i in range(buckets)], np.uint64)
+    edges = np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
 
     def rows(number: int, held: dict[bytes, np.ndarray]) -> pa.RecordBatch:
         sizes = np.array([len(s) for s in held.values()], np.uint32)
@@ -81,7 +81,7 @@ def _chunks(docs: DataFrame, text: str, buckets: int) -> DataFrame:
         meta = lambda data: [data] + [None] * (len(parts) - 1)
         return pa.RecordBatch.from_pydict({
             "bucket": pa.array([b for b, _, _ in parts], pa.int32()), "chunk": pa.array([number] * len(parts), pa.int64()),
-            "hashes": [hashes[first[i:j]].tobytes() for _, i, j in parts], "counts": [counts[i:j].tobytes() for _, i, j in parts],
+            "hashes": [hashes[first[i:j]].view(np.uint8).reshape(-1, 8)[:, :7].tobytes() for _, i, j in parts], "counts": [counts[i:j].tobytes() for _, i, j in parts],
             "sets": [sets[ends[b]:ends[b + 1]].tobytes() for b, _, _ in parts],
             "classes": pa.array(meta(b"".join(held)), pa.binary()), "sizes": pa.array(meta(sizes.tobytes()), pa.binary())})
 
@@ -109,12 +109,20 @@ def _values(column: pa.ChunkedArray, kind) -> list[np.ndarray]:
     return [np.frombuffer(data, kind) for data in column.to_pylist()]
 
 
-def _shared(table: pa.Table) -> pa.Table:
-    """Of one range of hashes, those that several sets hold, and how many (``known``)."""
-    hashes, counts, sets = (_values(table[name], kind) for name, kind in (("hashes", np.uint64), ("counts", np.uint16), ("sets", np.uint16)))
+def _whole_hashes(data: np.ndarray, first_byte: int) -> np.ndarray:
+    whole = np.full((len(data) // 7, 8), first_byte, np.uint8)
+    whole[:, :7] = data.reshape(-1, 7)
+    return whole.view(np.uint64).ravel()
+
+
+def _shared(table: pa.Table, bits: int) -> pa.Table:
+    """Of one range of hashes, those that several sets hold, and how many (``known``, 65,535 at most)."""
+    first_byte = table["bucket"][0].as_py() >> (bits - 8)
+    hashes = [_whole_hashes(data, first_byte) for data in _values(table["hashes"], np.uint8)]
+    counts, sets = _values(table["counts"], np.uint16), _values(table["sets"], np.uint16)
     every = np.concatenate(hashes)
     distinct, place = np.unique(every, return_inverse=True)
-    known = np.bincount(place, weights=np.concatenate(counts), minlength=len(distinct)).astype(np.uint32)[place]
+    known = np.bincount(place, weights=np.concatenate(counts), minlength=len(distinct)).clip(max=65_535).astype(np.uint16)[place]
     out, at = {"hashes": [], "known": [], "sets": []}, 0
     for h, c, s in zip(hashes, counts, sets):
         k = np.repeat(known[at:at + len(h)], c)
@@ -145,7 +153,7 @@ def _candidates(table: pa.Table) -> pa.Table:
     """The sets of one chunk that may have a partner, with shared shingles ordered from the rarest on."""
     first = next(i for i, data in enumerate(table["classes"].to_pylist()) if data is not None)
     classes, sizes = table["classes"][first].as_py(), np.frombuffer(table["sizes"][first].as_py(), np.uint32)
-    hashes, known, sets = (np.concatenate(_values(table[n], k)) for n, k in (("hashes", np.uint64), ("known", np.uint32), ("sets", np.uint16)))
+    hashes, known, sets = (np.concatenate(_values(table[n], k)) for n, k in (("hashes", np.uint64), ("known", np.uint16), ("sets", np.uint16)))
     enough = np.bincount(sets, minlength=len(sizes)) * 100 >= PERCENT * sizes.astype(np.int64)
     keep = enough[sets]
     hashes, known, sets = hashes[keep], known[keep], sets[keep]
@@ -155,9 +163,8 @@ def _candidates(table: pa.Table) -> pa.Table:
     for number in np.flatnonzero(enough).tolist():
         lo, hi = np.searchsorted(sets, [number, number + 1])
         length, shared = prefix(known[lo:hi], int(sizes[number]))
-        out.append((classes[16 * number:16 * number + 16], int(sizes[number]), hashes[lo:hi].tobytes(),
-                    hashes[lo:lo + length].view(np.int64), shared))
-    names, kinds = ("class", "size", "shingles", "prefix", "shared"), (pa.binary(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.int32())
+        out.append((classes[16 * number:16 * number + 16], int(sizes[number]), hashes[lo:hi].tobytes(), max(0, length), shared))
+    names, kinds = ("class", "size", "shingles", "prefix", "shared"), (pa.binary(), pa.int64(), pa.binary(), pa.int32(), pa.int32())
     return pa.table({name: pa.array([row[i] for row in out], kind) for i, (name, kind) in enumerate(zip(names, kinds))})
 
 
@@ -174,7 +181,8 @@ def _compare(table: pa.Table) -> pa.Table:
     for lo, hi in zip(starts, starts[1:]):
         part = table.slice(lo, hi - lo)
         classes, sizes, shared = part["class"].to_pylist(), part["size"].to_numpy(), part["shared"].to_numpy()
-        shingles, prefixes = _values(part["shingles"], np.uint64), [np.array(p, np.int64).view(np.uint64) for p in part["prefix"].to_pylist()]
+        shingles = _values(part["shingles"], np.uint64)
+        prefixes = [own[:length] for own, length in zip(shingles, part["prefix"].to_pylist())]
         distinct, flat = np.unique(np.concatenate(shingles), return_inverse=True)
         offsets = np.concatenate(([0], np.cumsum([len(s) for s in shingles])))[:-1]
         holder = np.repeat(np.arange(len(classes)), [len(p) for p in prefixes])
@@ -213,16 +221,23 @@ def _tiles(rows: DataFrame, tasks: int) -> DataFrame:
         .groupBy("task").applyInArrow(_compare, "a binary, b binary")
 
 
+def _first(shingles: pa.Array, lengths: pa.Array) -> pa.Array:
+    """The prefixes of sets as lists."""
+    return pa.array([np.frombuffer(data, np.int64, length) for data, length in zip(shingles.to_pylist(), lengths.to_pylist())],
+                    pa.list_(pa.int64()))
+
+
 def class_links(docs: DataFrame, text: str = "text") -> DataFrame:
     """Links ``a``, ``b`` that connect exactly the classes that similar pairs connect."""
     tasks = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bits = max(8, tasks.bit_length())
     kept = "hashes binary, known binary, sets binary, classes binary, sizes binary"
     candidates = stored(
-        _chunks(docs, text, tasks)
-        .groupBy("bucket").applyInArrow(_shared, f"chunk long, {kept}")
-        .groupBy("chunk").applyInArrow(_candidates, "class binary, size long, shingles binary, prefix array<long>, shared int")
+        _chunks(docs, text, bits)
+        .groupBy("bucket").applyInArrow(lambda table: _shared(table, bits), f"chunk long, {kept}")
+        .groupBy("chunk").applyInArrow(_candidates, "class binary, size long, shingles binary, prefix int, shared int")
         .dropDuplicates(["class"]), "candidates")  # a class may come from several chunks
-    begun = candidates.select("class", F.explode("prefix").alias("shingle"))
+    begun = candidates.select("class", F.explode(F.arrow_udf(_first, "array<long>")("shingles", "prefix")).alias("shingle"))
     least = begun.groupBy("shingle").agg(F.min("class").alias("least"), F.count("*").alias("classes")).where("classes > 1")
     families = connected_components(begun.join(least, "shingle").select(F.col("class").alias("a"), F.col("least").alias("b")))
     members = families.select(F.col("node").alias("class"), F.col("component").alias("family")) \
