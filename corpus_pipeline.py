@@ -18,14 +18,17 @@ from tillroll.llm.storage import stored
 def keep_target_like(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents drawn by importance resampling."""
     known = labels(spark, sf_dir)
-    weighed = stored(importance.weigh_documents(docs, known), "weighed-documents")
-    return importance.resample(weighed, known).select(docs.columns)
+    weighed = importance.weigh_documents(docs, known)
+    # Only weights are written; texts are weighed once more, which gives the same draws.
+    last = importance.least_draw(stored(weighed.select("doc_id", "log_weight", "draw"), "weights"), known)
+    return weighed.where(F.lit(False) if last is None else F.col("draw") >= last).select(docs.columns)
 
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    measured = stored(quality_rules.with_measures(docs), "measured-documents")
-    return quality_rules.judge(measured, labels(spark, sf_dir)).where("kept").select(docs.columns)
+    measured = quality_rules.with_measures(docs)
+    counted = stored(measured.select("doc_id", "lang", "measures"), "measures")
+    return quality_rules.judge(measured, labels(spark, sf_dir), counted=counted).where("kept").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

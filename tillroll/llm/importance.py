@@ -129,8 +129,8 @@ def weigh_documents(docs: DataFrame, labels: DataFrame, text: str = "text") -> D
         .withColumn("draw", F.round((F.col("log_weight") + F.col("noise")) * 1e6).cast("long")).drop("noise")
 
 
-def resample(weighed: DataFrame, labels: DataFrame, count: int | None = None) -> DataFrame:
-    """Keep the ``count`` rows with the largest ``draw`` (rows equal to the last one stay too).
+def least_draw(weighed: DataFrame, labels: DataFrame, count: int | None = None) -> int | None:
+    """The smallest ``draw`` among the ``count`` largest (None if nothing is to be kept).
 
     Without ``count``, as many are kept as weigh at least what all but
     ``LOST`` of the held-out good documents weigh; without labels, all.
@@ -140,5 +140,10 @@ def resample(weighed: DataFrame, labels: DataFrame, count: int | None = None) ->
         good = weighed.join(labels.where((F.col("quality") == 1) & held_out()).select("doc_id"), "doc_id", "left_semi")
         least = good.agg(F.percentile_approx("log_weight", LOST, 10_000)).first()[0]
         count = weighed.where(F.col("log_weight") >= (float("-inf") if least is None else least)).count()
-    last = nth_largest(weighed, "draw", count)
+    return nth_largest(weighed, "draw", count)
+
+
+def resample(weighed: DataFrame, labels: DataFrame, count: int | None = None) -> DataFrame:
+    """Keep the ``count`` rows with the largest ``draw``; rows equal to the last one stay too (see ``least_draw``)."""
+    last = least_draw(weighed, labels, count)
     return weighed.where(F.lit(False) if last is None else F.col("draw") >= last)
