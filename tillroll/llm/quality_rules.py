@@ -37,9 +37,9 @@ def _repeated_words(words: Column) -> Column:
     Windows are sorted by hash, so equal ones lie side by side.  The places
     of repeated windows, in order, each add the words not covered before.
     """
-    windows = F.sort_array(F.transform(
-        F.sequence(F.lit(1), F.size(words) - 2),
-        lambda i: F.struct(F.xxhash64(F.slice(words, i, 3)).alias("hash"), i.alias("place"))))
+    begun = F.transform(words, lambda word, i: F.struct(
+        F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2)).alias("hash"), i.alias("place")))
+    windows = F.sort_array(F.slice(begun, F.lit(1), F.size(words) - 2))  # the last two words begin none
     places = F.transform(F.array(windows), lambda w: F.sort_array(F.transform(
         F.filter(w, lambda x, i: F.get(w, i - 1)["hash"].eqNullSafe(x["hash"]) | F.get(w, i + 1)["hash"].eqNullSafe(x["hash"])),
         lambda x: x["place"])))[0]
