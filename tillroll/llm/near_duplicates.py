@@ -59,14 +59,29 @@ def shingle_classes(docs: DataFrame, text: str = "text") -> DataFrame:
     return found.select(*[c for c in docs.columns if c != text], F.col("_set.n").alias("n_shingles"), F.col("_set.class").alias("class"))
 
 
+def pack_ascending(values: np.ndarray) -> bytes:
+    """Ascending values of up to 56 bits as bytes that shuffles compress well.
+
+    Gaps are small, so their high bytes, stored side by side, are nearly all zero.
+    """
+    return np.diff(values, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8)[:, :7].T.tobytes()
+
+
+def unpack_ascending(data: bytes) -> np.ndarray:
+    """The values that ``pack_ascending`` was given."""
+    gaps = np.zeros((len(data) // 7, 8), np.uint8)
+    gaps[:, :7] = np.frombuffer(data, np.uint8).reshape(7, -1).T
+    return np.cumsum(gaps.view(np.uint64).ravel(), dtype=np.uint64)
+
+
 def _chunks(docs: DataFrame, text: str, bits: int) -> DataFrame:
     """Shingle sets of many documents at a time, dealt out by the first ``bits`` bits of hashes.
 
-    These are eight or more, so a hash travels without its first byte.  A row has a chunk's distinct ``hashes`` within a range, how many sets
-    hold each (``counts``), and which (``sets``).  The row of the chunk's first range
-    also lists the sets' ``classes`` and ``sizes``.
+    Hashes are cut to 56 bits.  A row has a chunk's distinct ``hashes`` within
+    a range, how many sets hold each (``counts``), and which (``sets``).  The
+    row of the chunk's first range also lists the sets' ``classes`` and ``sizes``.
     """
-    edges = np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
+    edges = np.arange(1 << bits, dtype=np.uint64) << np.uint64(56 - bits)
 
     def rows(number: int, held: dict[bytes, np.ndarray]) -> pa.RecordBatch:
         sizes = np.array([len(s) for s in held.values()], np.uint32)
@@ -81,7 +96,8 @@ def _chunks(docs: DataFrame, text: str, bits: int) -> DataFrame:
         meta = lambda data: [data] + [None] * (len(parts) - 1)
         return pa.RecordBatch.from_pydict({
             "bucket": pa.array([b for b, _, _ in parts], pa.int32()), "chunk": pa.array([number] * len(parts), pa.int64()),
-            "hashes": [hashes[first[i:j]].view(np.uint8).reshape(-1, 8)[:, :7].tobytes() for _, i, j in parts], "counts": [counts[i:j].tobytes() for _, i, j in parts],
+            "hashes": [pack_ascending(hashes[first[i:j]]) for _, i, j in parts],
+            "counts": [counts[i:j].tobytes() for _, i, j in parts],
             "sets": [sets[ends[b]:ends[b + 1]].tobytes() for b, _, _ in parts],
             "classes": pa.array(meta(b"".join(held)), pa.binary()), "sizes": pa.array(meta(sizes.tobytes()), pa.binary())})
 
@@ -93,7 +109,7 @@ def _chunks(docs: DataFrame, text: str, bits: int) -> DataFrame:
                     kind = _class_of(shingles)
                     if kind is None or kind in held:
                         continue
-                    held[kind] = shingles
+                    held[kind] = shingles >> np.uint64(8)
                     total += len(shingles)
                     if total >= CHUNK_SHINGLES or len(held) == CHUNK_SETS:
                         yield rows(number, held)
@@ -109,16 +125,9 @@ def _values(column: pa.ChunkedArray, kind) -> list[np.ndarray]:
     return [np.frombuffer(data, kind) for data in column.to_pylist()]
 
 
-def _whole_hashes(data: np.ndarray, first_byte: int) -> np.ndarray:
-    whole = np.full((len(data) // 7, 8), first_byte, np.uint8)
-    whole[:, :7] = data.reshape(-1, 7)
-    return whole.view(np.uint64).ravel()
-
-
-def _shared(table: pa.Table, bits: int) -> pa.Table:
+def _shared(table: pa.Table) -> pa.Table:
     """Of one range of hashes, those that several sets hold, and how many (``known``, 65,535 at most)."""
-    first_byte = table["bucket"][0].as_py() >> (bits - 8)
-    hashes = [_whole_hashes(data, first_byte) for data in _values(table["hashes"], np.uint8)]
+    hashes = [unpack_ascending(data) for data in table["hashes"].to_pylist()]
     counts, sets = _values(table["counts"], np.uint16), _values(table["sets"], np.uint16)
     every = np.concatenate(hashes)
     distinct, place = np.unique(every, return_inverse=True)
@@ -127,7 +136,7 @@ def _shared(table: pa.Table, bits: int) -> pa.Table:
     for h, c, s in zip(hashes, counts, sets):
         k = np.repeat(known[at:at + len(h)], c)
         at += len(h)
-        out["hashes"].append(np.repeat(h, c)[k > 1].tobytes())
+        out["hashes"].append(pack_ascending(np.repeat(h, c)[k > 1]))
         out["known"].append(k[k > 1].tobytes())
         out["sets"].append(s[k > 1].tobytes())
     return pa.table({"chunk": table["chunk"], **out, "classes": table["classes"], "sizes": table["sizes"]})
@@ -153,7 +162,8 @@ def _candidates(table: pa.Table) -> pa.Table:
     """The sets of one chunk that may have a partner, with shared shingles ordered from the rarest on."""
     first = next(i for i, data in enumerate(table["classes"].to_pylist()) if data is not None)
     classes, sizes = table["classes"][first].as_py(), np.frombuffer(table["sizes"][first].as_py(), np.uint32)
-    hashes, known, sets = (np.concatenate(_values(table[n], k)) for n, k in (("hashes", np.uint64), ("known", np.uint16), ("sets", np.uint16)))
+    hashes = np.concatenate([unpack_ascending(data) for data in table["hashes"].to_pylist()])
+    known, sets = (np.concatenate(_values(table[name], np.uint16)) for name in ("known", "sets"))
     enough = np.bincount(sets, minlength=len(sizes)) * 100 >= PERCENT * sizes.astype(np.int64)
     keep = enough[sets]
     hashes, known, sets = hashes[keep], known[keep], sets[keep]
@@ -234,7 +244,7 @@ def class_links(docs: DataFrame, text: str = "text") -> DataFrame:
     kept = "hashes binary, known binary, sets binary, classes binary, sizes binary"
     candidates = stored(
         _chunks(docs, text, bits)
-        .groupBy("bucket").applyInArrow(lambda table: _shared(table, bits), f"chunk long, {kept}")
+        .groupBy("bucket").applyInArrow(_shared, f"chunk long, {kept}")
         .groupBy("chunk").applyInArrow(_candidates, "class binary, size long, shingles binary, prefix int, shared int")
         .dropDuplicates(["class"]), "candidates")  # a class may come from several chunks
     begun = candidates.select("class", F.explode(F.arrow_udf(_first, "array<long>")("shingles", "prefix")).alias("shingle"))
