@@ -8,6 +8,7 @@ wherever they stand, and most parts of a text were met before.
 from __future__ import annotations
 
 import os
+import struct
 from functools import lru_cache
 from unicodedata import is_normalized
 
@@ -18,6 +19,7 @@ _MARKS = ".,;:!?)]}*&%$#"
 _PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
 #: Byte-level vocabularies print each byte as one character: itself, or one from U+0100 on.
 BYTE_NAMES = {byte: 256 + n for n, byte in enumerate(sorted(set(range(256)) - set(_PRINTED)))}
+SPACE = chr(BYTE_NAMES[32])
 
 
 class PartEncoder:
@@ -50,8 +52,12 @@ class PartEncoder:
         if self.spaces_count:
             if not part.removeprefix(" ").isalpha():
                 return None
+            if part.isascii():
+                return part.replace(" ", SPACE)
         else:
-            part = part.lower() if part.isascii() else "".join(map(str.lower, part))
+            if part.isascii():
+                return part.lower() if part.isalpha() else None
+            part = "".join(map(str.lower, part))
             if not part.isalpha() or not is_normalized("NFC", part):
                 return None
         return part.encode().decode("latin-1").translate(BYTE_NAMES)
@@ -70,8 +76,6 @@ class PartEncoder:
             self._learn({"\n"}.union(*broken.values()) - {line for lines in broken.values() for line in lines if line in kept})
             kept.update((part, kept["\n"].join([kept[line] for line in lines])) for part, lines in broken.items())
             parts = parts - set(broken)
-        marks = {mark for part in parts if (mark := part[len(part.rstrip(_MARKS)):]) not in kept}
-        kept.update(zip(marks, self._encode(list(marks))))
         for part in parts:
             found = older.get(part)
             if found is None:
@@ -80,7 +84,12 @@ class PartEncoder:
                 if letters is None:
                     rest.append(part)
                     continue
-                found = np.array([token.id for token in self.model.tokenize(letters)], "<u4").tobytes() + kept[part[len(word):]]
+                ids = [token.id for token in self.model.tokenize(letters)]
+                found = struct.pack(f"<{len(ids)}I", *ids)
+                if marks := part[len(word):]:
+                    if marks not in kept:
+                        kept[marks], = self._encode([marks])
+                    found += kept[marks]
             kept[part] = found
         kept.update(zip(rest, self._encode(rest)))
 
@@ -88,12 +97,13 @@ class PartEncoder:
         """Ids of whole texts as little-endian 32-bit integers (NULL: none)."""
         all_parts = [self._split(text or "") for text in texts]
         kept = self._parts
-        missing = {part for parts in all_parts for part in parts if part not in kept}
+        distinct = set().union(*all_parts)
+        missing = distinct.difference(kept)
         if len(kept) + len(missing) > KEPT_PARTS:
             self._older, self._parts = kept, {}
-            kept, missing = self._parts, {part for parts in all_parts for part in parts}
+            kept, missing = self._parts, distinct
         self._learn(missing)
-        return [b"".join([kept[part] for part in parts]) for parts in all_parts]
+        return [b"".join(map(kept.__getitem__, parts)) for parts in all_parts]
 
 
 @lru_cache(maxsize=4)
