@@ -94,3 +94,9 @@ def test_components(spark):
             if a is not None:
                 root[a] = root[b] = min(root[a], root[b])
     assert got == {n: r for n, r in root.items() if n != r}
+
+
+def test_packed_hashes_come_back():
+    for values in ([], [0], [5, 5, 7], [0, 1 << 40, (1 << 56) - 1]):
+        values = np.array(values, np.uint64)
+        assert nd.unpack_ascending(nd.pack_ascending(values)).tolist() == values.tolist()
