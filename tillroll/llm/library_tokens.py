@@ -8,6 +8,7 @@ wherever they stand, and most parts of a text were met before.
 from __future__ import annotations
 
 import os
+import re
 import struct
 from functools import lru_cache
 from unicodedata import is_normalized
@@ -20,6 +21,10 @@ _PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
 #: Byte-level vocabularies print each byte as one character: itself, or one from U+0100 on.
 BYTE_NAMES = {byte: 256 + n for n, byte in enumerate(sorted(set(range(256)) - set(_PRINTED)))}
 SPACE = chr(BYTE_NAMES[32])
+# Byte-level BPE may merge white space that stands together, so only a space or line break by itself is a place to cut.
+_WHITE_RUN = re.compile(r"\s\s")
+_LONE_SPACE = re.compile(r" (?=\S)(?<=\S )")
+_LONE_BREAK = re.compile(r"\n(?=\S)(?<=\S\n)")
 
 
 class PartEncoder:
@@ -42,9 +47,9 @@ class PartEncoder:
     def _split(self, text: str) -> list[str]:
         if not self.spaces_count:
             return text.split()
-        if "  " in text:  # how a run of spaces is cut depends on what follows it
-            return [text]
-        first, *rest = text.split(" ")
+        if "\0" not in text and not _WHITE_RUN.search(text):  # the usual case, in a faster way
+            return text.replace(" ", "\0 ").split("\0")
+        first, *rest = _LONE_SPACE.split(text)
         return [first, *[" " + part for part in rest]]
 
     def _letters(self, part: str) -> str | None:
@@ -70,8 +75,8 @@ class PartEncoder:
         """
         kept, older, rest = self._parts, self._older, []
         # A line break alone between two words is a word of its own.
-        broken = {part: part.split("\n") for part in parts if self.spaces_count and "\n" in part and part not in older}
-        broken = {part: lines for part, lines in broken.items() if all(lines) and len(part.split()) == len(lines)}
+        broken = {part: _LONE_BREAK.split(part) for part in parts if self.spaces_count and "\n" in part and part not in older}
+        broken = {part: lines for part, lines in broken.items() if len(lines) > 1}
         if broken:
             self._learn({"\n"}.union(*broken.values()) - {line for lines in broken.values() for line in lines if line in kept})
             kept.update((part, kept["\n"].join([kept[line] for line in lines])) for part, lines in broken.items())
