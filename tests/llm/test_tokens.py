@@ -18,7 +18,7 @@ from tillroll.sources.storage import OutputExistsError
 
 ODD = ["", " ", "  ", "   a   b  ", "\t\n x\r\n", "ﬁ Å 中文字 😀😀 a▁b ▁ ▁▁x", "<s></s><unk><0x41>", "a" * 300, "\x00\x01",
        "é ́", "aaab" * 30, "====----====   ####", "it's we'll", "x\n \n y\n\n z \n", "<|endoftext|> a<|endoftext|>",
-       "a \u00a0 \u00a0 b", "a\n\u00a0\u00a0b"]
+       "a \u00a0 \u00a0 b", "a\n\u00a0\u00a0b", "word\x1cnext \x1d a\x1e, \x1f"]
 
 
 def test_prefix_encoder_equals_library(tokenizer_dir, spark, data_dir):

@@ -25,6 +25,9 @@ SPACE = chr(BYTE_NAMES[32])
 _WHITE_RUN = re.compile(r"\s\s")
 _LONE_SPACE = re.compile(r" (?=\S)(?<=\S )")
 _LONE_BREAK = re.compile(r"\n(?=\S)(?<=\S\n)")
+# Python counts these as white space, but tokenizers encode them.
+_SEPARATORS = "\x1c\x1d\x1e\x1f"
+_WORD = re.compile(rf"[\S{_SEPARATORS}]+")
 
 
 class PartEncoder:
@@ -46,7 +49,7 @@ class PartEncoder:
 
     def _split(self, text: str) -> list[str]:
         if not self.spaces_count:
-            return text.split()
+            return _WORD.findall(text) if any(map(text.__contains__, _SEPARATORS)) else text.split()
         if "\0" not in text and not _WHITE_RUN.search(text):  # the usual case, in a faster way
             return text.replace(" ", "\0 ").split("\0")
         first, *rest = _LONE_SPACE.split(text)
