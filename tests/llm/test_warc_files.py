@@ -6,7 +6,7 @@ import os
 import random
 
 from tillroll.llm.queries import archived_pages
-from tillroll.llm.warc_files import pack_record, read_archives, write_archives
+from tillroll.llm.warc_files import pack_record, read_archives, unpack_record, write_archives
 
 
 def expected(pages):
@@ -64,6 +64,13 @@ def test_splits_and_member_starts_inside_records(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_payload_is_measured_as_read():
+    """The record is made up: its body was cut after the header was written."""
+    whole = gzip.decompress(pack_record(1, "u", b"whole body", hashlib.sha1(b"whole body").hexdigest(), None) + b"\0")
+    record = unpack_record(whole.replace(b"whole body\r\n\r\n", b"whole"))
+    assert (record["payload_bytes"], record["payload_digest"]) == (5, hashlib.sha1(b"whole").hexdigest())
+
+
 def test_no_pages(spark, tmp_path):
     path = str(tmp_path / "archives")
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), path)

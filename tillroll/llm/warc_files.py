@@ -12,6 +12,7 @@ are left out.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -57,13 +58,17 @@ def pack_record(page_id, url: str | None, payload: bytes, digest: str, refers_to
 
 
 def unpack_record(data: bytes) -> dict:
-    """A record's fields from its unpacked bytes."""
+    """A record's fields from its unpacked bytes; a payload that is there is hashed and measured."""
     head, _, rest = data.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     number = lambda name: int(fields[name]) if fields.get(name) else None
+    payload = rest[:int(fields["Content-Length"])]
+    if fields["WARC-Type"] == "revisit":
+        digest, size = fields["WARC-Payload-Digest"].removeprefix("sha1:"), number("X-Payload-Length")
+    else:
+        digest, size = hashlib.sha1(payload).hexdigest(), len(payload)
     return {"page_id": number("X-Page-ID"), "url": fields["WARC-Target-URI"], "record_type": fields["WARC-Type"],
-            "refers_to": number("X-Refers-To-Page"), "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"),
-            "payload_bytes": number("X-Payload-Length"), "payload": rest[:int(fields["Content-Length"])]}
+            "refers_to": number("X-Refers-To-Page"), "payload_digest": digest, "payload_bytes": size, "payload": payload}
 
 
 def write_archives(pages: DataFrame, path: str, least_bytes: int = 1000) -> None:
@@ -184,7 +189,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     Columns: ``page_id``, ``url``, ``record_type``, ``refers_to``,
     ``payload_digest``, ``payload_bytes`` and ``payload`` (empty for a
-    revisit).  Files must not be named ``.gz``: Spark would unpack such a file
+    revisit).  Digest and size are those of the payload as read; a revisit has
+    them from its header.  Files must not be named ``.gz``: Spark would unpack such a file
     as a whole, in one task.
     """
     members = (
