@@ -2,6 +2,8 @@
 
 import re
 
+import pytest
+
 from tillroll.llm.license_scan import NOTICES, PHRASES, scan_licenses
 from tillroll.llm.queries import license_statements
 
@@ -46,6 +48,15 @@ def test_notices_with_changed_words(spark):
     assert found == {1: ("bsd", 0), 2: ("", 0)}
 
 
+def test_short_statements(spark):
+    docs = spark.createDataFrame([(1, "Public domain, or CC0 and cc0"), (2, "public"), (3, None)], "doc_id long, text string")
+    found = scan_licenses(docs, phrases={"cc0": "cc0", "or cc0 and": "long"}, notices={"public domain": "pd"}).collect()
+    assert sorted((r.doc.doc_id, r.n_words, r.n_base, r.first_word, r.last_word, r.labels) for r in found) == [
+        (1, 6, 3, 2, 5, "cc0,long,pd"), (2, 1, 0, None, None, ""), (3, 0, 0, None, None, "")]
+    with pytest.raises(ValueError):
+        scan_licenses(docs, phrases={"--": "none"})
+
+
 def test_no_documents(spark):
     assert scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

@@ -6,13 +6,14 @@ where the same run stands in a known licence statement.  A match at word
 ``p - q``, the place where the whole statement would start.  Diagonals of one
 statement that lie close together (words were inserted or left out) are
 merged, and the merged span counts if enough of the statement is there.
+A statement of fewer than ``GRAM`` words is a single run of its own length.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -49,9 +50,13 @@ NOTICES = {
 }
 
 
-def _grams(text: str) -> np.ndarray:
+def _grams(text: str) -> tuple[int, np.ndarray]:
+    """Length of a statement's runs, and their hashes."""
     (_, _, words), = word_slices(pa.array([text]), LETTERS_AND_DIGITS)
-    return ngram_hashes(words.hashes, GRAM).view(np.int64)
+    size = min(GRAM, len(words.hashes))
+    if size == 0:
+        raise ValueError(f"a licence statement without words: {text!r}")
+    return size, ngram_hashes(words.hashes, size).view(np.int64)
 
 
 def statement_places(spark: SparkSession, phrases: dict[str, str], notices: dict[str, str]) -> DataFrame:
@@ -60,24 +65,24 @@ def statement_places(spark: SparkSession, phrases: dict[str, str], notices: dict
         (int(gram), number, label, exact, place, len(grams))
         for number, (text, label, exact) in enumerate(
             [(t, k, True) for t, k in phrases.items()] + [(t, k, False) for t, k in notices.items()])
-        for grams in [_grams(text)]
+        for _, grams in [_grams(text)]
         for place, gram in enumerate(grams)
     ]
     return spark.createDataFrame(
         rows, "gram long, statement int, label string, exact boolean, place int, statement_grams int")
 
 
-def _scan(texts: pa.Array) -> pa.Array:
-    """Number of words of each text, and the hashes of all its runs of ``GRAM`` words."""
+def _scan(texts: pa.Array, size: int) -> pa.Array:
+    """Number of words of each text, and the hashes of all its runs of ``size`` words."""
     counts, sizes, grams = [], [], []
     for _, _, words in word_slices(texts, LETTERS_AND_DIGITS):
         n = np.diff(words.first)
-        found = ngram_hashes(words.hashes, GRAM)
+        found = ngram_hashes(words.hashes, size)
         start = np.arange(len(found))
         text = np.searchsorted(words.first, start, side="right") - 1
-        grams.append(found[start + GRAM <= words.first[text + 1]])
+        grams.append(found[start + size <= words.first[text + 1]])
         counts.append(n)
-        sizes.append(np.maximum(0, n - GRAM + 1))
+        sizes.append(np.maximum(0, n - size + 1))
     n_words = np.concatenate([np.zeros(0, np.int64), *counts])
     offsets = np.concatenate(([0], *sizes)).cumsum().astype(np.int32)
     values = np.concatenate([np.zeros(0, np.uint64), *grams]).view(np.int64)
@@ -85,6 +90,13 @@ def _scan(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(n_words, pa.int64()), lists], names=["n_words", "grams"])
 
 
+def _scanned(text: str, size: int) -> Column:
+    def scan(texts: pa.Array) -> pa.Array:
+        return _scan(texts, size)
+
+    return F.arrow_udf(scan, "n_words long, grams array<long>")(text)
+
+
 def license_spans(matches: DataFrame, keys: list[str]) -> DataFrame:
     """Merge matched places into spans of one statement.
 
@@ -129,15 +141,19 @@ def scan_licenses(
     best share of a statement found.  A NULL or empty text has no words and
     no labels.  Repeated rows and repeated or NULL ids stay rows of their own.
     """
-    places = statement_places(docs.sparkSession, PHRASES if phrases is None else phrases,
-                              NOTICES if notices is None else notices)
+    phrases, notices = PHRASES if phrases is None else phrases, NOTICES if notices is None else notices
+    places = statement_places(docs.sparkSession, phrases, notices)
+    short = sorted({size for size, _ in map(_grams, [*phrases, *notices])} - {GRAM})
     # Each text also has one NULL run, which meets this row, so that texts without any match stay.
     none = docs.sparkSession.createDataFrame([(None, -1, None, True, 0, 1)], places.schema)
     scanned = docs.select(
         F.struct(*[c for c in docs.columns if c != text], F.monotonically_increasing_id().alias("_row")).alias("doc"),
-        F.arrow_udf(_scan, "n_words long, grams array<long>")(text).alias("scan"))
-    runs = scanned.select("doc", "scan.n_words", F.posexplode(
-        F.concat("scan.grams", F.array(F.lit(None).cast("long")))).alias("position", "run"))
+        _scanned(text, GRAM).alias("scan"), F.array(*[_scanned(text, size).grams for size in short]).alias("short"))
+    grams = F.concat("scan.grams", F.array(F.lit(None).cast("long")))
+    if short:  # runs of each length are numbered from the start of the text
+        scanned = scanned.select("doc", "scan", F.explode(F.concat(F.array(grams), "short")).alias("grams"))
+        grams = F.col("grams")
+    runs = scanned.select("doc", "scan.n_words", F.posexplode(grams).alias("position", "run"))
     matches = runs.join(F.broadcast(places.union(none)), F.col("run").eqNullSafe(F.col("gram")))
     phrase = F.col("exact") & F.col("label").isNotNull()
     labels = lambda c: F.array_join(F.array_sort(F.collect_set(c)), ",")
