@@ -40,6 +40,14 @@ def test_resampling_on_held_out_labels(docs):
     assert {r.draw for r in importance.resample(weighed, labels, 100).collect()} == set(draws[:100])
 
 
+def test_toxic_documents_are_no_good_examples(docs):
+    labels = docs.select("doc_id", F.lit(1).alias("quality"), (1 - F.col("quality")).alias("toxic"))
+    weighed = importance.weigh_documents(docs.drop("quality"), labels).drop("text").cache()
+    kept = {r.doc_id for r in importance.resample(weighed, labels).collect()}
+    toxic = [r.doc_id in kept for r in labels.where(importance.held_out() & (F.col("toxic") == 1)).collect()]
+    assert sum(toxic) <= 0.02 * len(toxic)
+
+
 def test_nth_largest(spark):
     values = [0, -1, 5, 5, 5, 2**62, -2**62, 7, -3, 2**40]
     df = spark.createDataFrame([(v,) for v in values], "v long")

@@ -50,14 +50,20 @@ def held_out() -> Column:
     return F.xxhash64("doc_id", F.lit("held out")) % 2 == 0
 
 
+def good(labels: DataFrame) -> Column:
+    """True for good documents: ``quality`` 1 and, where the labels tell, ``toxic`` 0."""
+    found = F.col("quality") == 1
+    return found & (F.col("toxic") == 0) if "toxic" in labels.columns else found
+
+
 def fit_models(docs: DataFrame, labels: DataFrame, text: str = "text") -> np.ndarray:
     """Log ratio of each slot's chance among good documents to that among all.
 
     Every document counts for the raw model.  The target model uses at most
-    ``LABELLED`` good ones (``quality`` 1), a random set.  Half of the labels
+    ``LABELLED`` good ones (see ``good``), a random set.  Half of the labels
     are held out to find how much good documents weigh.
     """
-    known = labels.where((F.col("quality") == 1) & ~held_out()).select("doc_id").distinct() \
+    known = labels.where(good(labels) & ~held_out()).select("doc_id").distinct() \
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED).withColumn("good", F.lit(True))
     marked = docs.select("doc_id", F.col(text).alias("text")).join(F.broadcast(known), "doc_id", "left").select("text", "good")
 
@@ -137,8 +143,8 @@ def least_draw(weighed: DataFrame, labels: DataFrame, count: int | None = None)
     Read ``weighed`` from a written table, as it is used several times.
     """
     if count is None:
-        good = weighed.join(labels.where((F.col("quality") == 1) & held_out()).select("doc_id"), "doc_id", "left_semi")
-        least = good.agg(F.percentile_approx("log_weight", LOST, 10_000)).first()[0]
+        known = weighed.join(labels.where(good(labels) & held_out()).select("doc_id"), "doc_id", "left_semi")
+        least = known.agg(F.percentile_approx("log_weight", LOST, 10_000)).first()[0]
         count = weighed.where(F.col("log_weight") >= (float("-inf") if least is None else least)).count()
     return nth_largest(weighed, "draw", count)
 
