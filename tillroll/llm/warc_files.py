@@ -185,7 +185,10 @@ def _join_parts(parts: pa.Table) -> pa.Table:
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Every record of the archives under ``path``, from all splits of all files.
+    """Every record of the archives that ``write_archives`` wrote to ``path``, from all splits of all files.
+
+    Archives of other tools are not supported: members whose gzip header has
+    flags or a time are not found, and are left out without an error.
 
     Columns: ``page_id``, ``url``, ``record_type``, ``refers_to``,
     ``payload_digest``, ``payload_bytes`` and ``payload`` (empty for a
