@@ -6,8 +6,9 @@ from itertools import combinations
 
 import numpy as np
 
+from tillroll.llm import families, words
 from tillroll.llm import near_duplicates as nd
-from tillroll.llm.components import connected_components
+from tillroll.llm.components import connected_components, links_by_key
 
 
 def shingles(text):
@@ -15,7 +16,7 @@ def shingles(text):
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def expected(rows):
+def expected(rows, percent=75):
     """All pairs are compared; ids may repeat, so rows are joined by number."""
     sets = [shingles(text) for _, text in rows]
     root = list(range(len(rows)))
@@ -30,7 +31,7 @@ def expected(rows):
         for shingle in s:
             holders.setdefault(shingle, []).append(i)
     for i, j in {pair for held in holders.values() for pair in combinations(held, 2)}:
-        if find(i) != find(j) and 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]):
+        if find(i) != find(j) and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
             root[find(i)] = find(j)
     least = {}
     for i, (doc_id, _) in enumerate(rows):
@@ -40,7 +41,7 @@ def expected(rows):
 
 
 def found(df):
-    return sorted(str((r.doc_id, r.n_shingles, r.component_id)) for r in df.collect())
+    return sorted(str((r.doc.doc_id, r.n_shingles, r.component_id)) for r in df.collect())
 
 
 def family(rng, first, copies, words, edits):
@@ -54,14 +55,14 @@ def family(rng, first, copies, words, edits):
 
 
 def test_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(nd, "BLOCK", 12)  # so that a family of sixty takes several blocks
+    monkeypatch.setattr(families, "BLOCK", 12)  # so that a family of sixty takes several blocks
     rng = random.Random(5)
     rows = [*family(rng, 100, 60, 80, 5), *family(rng, 300, 9, 30, 2), *family(rng, 400, 5, 7, 1)]
     passage = " ".join(f"p{i}" for i in range(60))
     rows += [(500 + n, f"{passage} " + " ".join(f"q{n}_{i}" for i in range(rng.choice([5, 19, 20, 21, 90])))) for n in range(25)]
     rows += [(1, None), (2, ""), (3, " \t\n"), (4, "one two"), (5, "One  TWO\n"), (6, "two one"), (None, "one two"), (7, "É é"),
              (7, "é é"), (8, "same"), (8, "same"), (None, "nobody else"), (9, "a a a a a a a a"), (10, "a a a a a"), (11, "long " * 40_000)]
-    docs = spark.createDataFrame([(a, b, 1, "x") for a, b in rows], "doc_id long, text string, size int, family string")
+    docs = spark.createDataFrame([(a, b, 1, "x") for a, b in rows], "doc_id long, text string, class int, component_id string")
     assert found(nd.near_duplicates(docs)) == expected(rows)
 
 
@@ -96,7 +97,16 @@ def test_components(spark):
     assert got == {n: r for n, r in root.items() if n != r}
 
 
+def test_nodes_with_one_key_are_connected(spark):
+    # A hot key spans all tasks.
+    rows = [(1, n) for n in range(1000)] + [(n, 2000 + n // 2) for n in range(10, 30)] + [(40, 5000), (41, 5000)]
+    links = links_by_key(spark.createDataFrame(rows, "key long, node long").repartition(16))
+    got = {r.node: r.component for r in connected_components(links).collect()}
+    assert got == {n: 0 for n in range(1, 1000)}
+    assert links_by_key(spark.createDataFrame([], "key long, node binary")).count() == 0
+
+
 def test_packed_hashes_come_back():
     for values in ([], [0], [5, 5, 7], [0, 1 << 40, (1 << 56) - 1]):
         values = np.array(values, np.uint64)
-        assert nd.unpack_ascending(nd.pack_ascending(values)).tolist() == values.tolist()
+        assert words.unpack_ascending(words.pack_ascending(values)).tolist() == values.tolist()

@@ -10,11 +10,7 @@ Documents with equal shingle sets form one class, and classes are compared.
    prefix would bring many candidates, it is lengthened and more shared
    shingles are asked for before two sets are compared.
 3. Classes that share a prefix shingle, directly or through others, form a
-   family, and every link lies within one.  Families are compared in blocks.
-   A large one is first compared with one of its blocks.  What is linked then
-   is one group, and only the rest is compared with all.
-
-Blocks report no more links than it takes to connect their documents.
+   family, and families are compared in blocks.
 """
 
 from __future__ import annotations
@@ -27,51 +23,30 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.components import connected_components
+from tillroll.llm.components import links_by_key
+from tillroll.llm.families import Groups, TileSets, family_links, grouped_documents
 from tillroll.llm.storage import stored
-from tillroll.llm.words import BLANK_SEPARATED, mix, shingle_sets, word_slices
+from tillroll.llm.words import BLANK_SEPARATED, pack_ascending, set_digest, shingle_sets, unpack_ascending, word_slices
 
 SHINGLE = 5
 PERCENT = 75  # least similarity
 CHUNK_SHINGLES = 1_000_000
 CHUNK_SETS = 60_000  # sets of a chunk are numbered in 16 bits
-BLOCK = 500  # classes of a family compared at a time
+RANGE_SHINGLES = 2_000_000  # shingles of a range of hashes, which one call counts
 MOST_SHARED = 8  # most prefix shingles that two sets must share
 COMPARE_COST = 1 / 16  # cost of comparing a shingle, against finding one candidate
 
 
-def _class_of(shingles: np.ndarray) -> bytes | None:
-    """16 bytes that tell a shingle set from others; none for an empty set."""
-    if not len(shingles):
-        return None
-    return np.array([mix(shingles).sum(), mix(shingles ^ np.uint64(0x5555)).sum() + np.uint64(len(shingles))]).tobytes()
-
-
 def shingle_classes(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` without ``text``, with ``n_shingles`` and the ``class`` of its shingle set (NULL if empty)."""
+    """``doc`` (all columns but ``text``), ``n_shingles`` and the ``class`` of its shingle set (NULL if empty)."""
 
     def classes(texts: pa.Array) -> pa.Array:
-        sets = [(len(s), _class_of(s)) for _, _, words in word_slices(texts, BLANK_SEPARATED) for s in shingle_sets(words, SHINGLE)]
+        sets = [(len(s), set_digest(s)) for _, _, words in word_slices(texts, BLANK_SEPARATED) for s in shingle_sets(words, SHINGLE)]
         return pa.StructArray.from_arrays([pa.array([n for n, _ in sets], pa.int64()), pa.array([c for _, c in sets], pa.binary())],
                                           names=["n", "class"])
 
-    found = docs.withColumn("_set", F.arrow_udf(classes, "n long, class binary")(text)).drop(text)
-    return found.select(*[c for c in docs.columns if c != text], F.col("_set.n").alias("n_shingles"), F.col("_set.class").alias("class"))
-
-
-def pack_ascending(values: np.ndarray) -> bytes:
-    """Ascending values of up to 56 bits as bytes that shuffles compress well.
-
-    Gaps are small, so their high bytes, stored side by side, are nearly all zero.
-    """
-    return np.diff(values, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8)[:, :7].T.tobytes()
-
-
-def unpack_ascending(data: bytes) -> np.ndarray:
-    """The values that ``pack_ascending`` was given."""
-    gaps = np.zeros((len(data) // 7, 8), np.uint8)
-    gaps[:, :7] = np.frombuffer(data, np.uint8).reshape(7, -1).T
-    return np.cumsum(gaps.view(np.uint64).ravel(), dtype=np.uint64)
+    found = docs.select(F.struct(*[F.col(c) for c in docs.columns if c != text]).alias("doc"), F.arrow_udf(classes, "n long, class binary")(text).alias("set"))
+    return found.select("doc", F.col("set.n").alias("n_shingles"), "set.class")
 
 
 def _chunks(docs: DataFrame, text: str, bits: int) -> DataFrame:
@@ -106,7 +81,7 @@ def _chunks(docs: DataFrame, text: str, bits: int) -> DataFrame:
         for batch in batches:
             for _, _, words in word_slices(batch.column(0), BLANK_SEPARATED):
                 for shingles in shingle_sets(words, SHINGLE):
-                    kind = _class_of(shingles)
+                    kind = set_digest(shingles)
                     if kind is None or kind in held:
                         continue
                     held[kind] = shingles >> np.uint64(8)
@@ -178,57 +153,22 @@ def _candidates(table: pa.Table) -> pa.Table:
     return pa.table({name: pa.array([row[i] for row in out], kind) for i, (name, kind) in enumerate(zip(names, kinds))})
 
 
-def _compare(table: pa.Table) -> pa.Table:
-    """Links found in each tile of the table: a forest that connects all that is linked.
-
-    In a tile, classes that ask are compared with all others, unless both are
-    known to be connected (equal ``group``).
-    """
-    links: list[tuple[bytes, bytes]] = []
-    table = table.sort_by([("family", "ascending"), ("tile", "ascending"), ("class", "ascending")])
-    tiles = list(zip(table["family"].to_pylist(), table["tile"].to_pylist()))
-    starts = [i for i, tile in enumerate(tiles) if i == 0 or tile != tiles[i - 1]] + [len(tiles)]
-    for lo, hi in zip(starts, starts[1:]):
-        part = table.slice(lo, hi - lo)
-        classes, sizes, shared = part["class"].to_pylist(), part["size"].to_numpy(), part["shared"].to_numpy()
-        shingles = _values(part["shingles"], np.uint64)
-        prefixes = [own[:length] for own, length in zip(shingles, part["prefix"].to_pylist())]
-        distinct, flat = np.unique(np.concatenate(shingles), return_inverse=True)
-        offsets = np.concatenate(([0], np.cumsum([len(s) for s in shingles])))[:-1]
-        holder = np.repeat(np.arange(len(classes)), [len(p) for p in prefixes])
-        begun = np.searchsorted(distinct, np.concatenate(prefixes))
-        order = np.argsort(begun, kind="stable")
-        holder, posting = holder[order], np.searchsorted(begun[order], np.arange(len(distinct) + 1))
-        group = _numbered([g or c for g, c in zip(part["group"].to_pylist(), classes)])
-        marked = np.zeros(len(distinct), np.int64)
-        for i in np.flatnonzero(part["asks"].to_numpy(zero_copy_only=False)).tolist():
-            own = np.searchsorted(distinct, prefixes[i])
-            met = np.concatenate([holder[posting[t]:posting[t + 1]] for t in own.tolist()] or [holder[:0]])
-            hits = np.bincount(met, minlength=len(classes))
-            if not ((hits >= np.minimum(shared, shared[i])) & (group != group[i])).any():
-                continue
-            mine = np.searchsorted(distinct, shingles[i])
-            marked[mine] = 1
-            common = np.add.reduceat(marked[flat], offsets)
-            marked[mine] = 0
-            alike = (hits >= np.minimum(shared, shared[i])) & (100 * common >= PERCENT * (sizes + sizes[i] - common))
-            for j in np.flatnonzero(alike).tolist():
-                if group[j] != group[i]:
-                    group[group == group[j]] = group[i]
-                    links.append((classes[i], classes[j]))
-    return pa.table({"a": pa.array([a for a, _ in links], pa.binary()), "b": pa.array([b for _, b in links], pa.binary())})
-
-
-def _numbered(values: list[bytes]) -> np.ndarray:
-    numbers: dict[bytes, int] = {}
-    return np.array([numbers.setdefault(value, len(numbers)) for value in values])
-
-
-def _tiles(rows: DataFrame, tasks: int) -> DataFrame:
-    """Compare the rows of each tile; small tiles share a call."""
-    columns = ["family", "tile", "asks", "group", "class", "size", "shingles", "prefix", "shared"]
-    return rows.select(F.pmod(F.xxhash64("family", "tile"), F.lit(tasks)).alias("task"), *columns) \
-        .groupBy("task").applyInArrow(_compare, "a binary, b binary")
+def _compare(tile: pa.Table, groups: Groups, asking: np.ndarray) -> None:
+    """Link sets that share enough of their prefixes and are then found to be alike."""
+    sizes, shared = tile["size"].to_numpy(), tile["shared"].to_numpy()
+    sets = TileSets(_values(tile["shingles"], np.uint64))
+    prefixes = [own[:length] for own, length in zip(sets.sets, tile["prefix"].to_pylist())]
+    holder = np.repeat(np.arange(len(tile)), [len(p) for p in prefixes])
+    begun = np.searchsorted(sets.distinct, np.concatenate(prefixes))
+    order = np.argsort(begun, kind="stable")
+    holder, posting = holder[order], np.searchsorted(begun[order], np.arange(len(sets.distinct) + 1))
+    for i in asking.tolist():
+        own = np.searchsorted(sets.distinct, prefixes[i])
+        met = np.concatenate([holder[posting[t]:posting[t + 1]] for t in own.tolist()] or [holder[:0]])
+        likely = (np.bincount(met, minlength=len(tile)) >= np.minimum(shared, shared[i])) & (groups.of != groups.of[i])
+        if likely.any():
+            common = sets.common(i)
+            groups.link(i, np.flatnonzero(likely & (100 * common >= PERCENT * (sizes + sizes[i] - common))))
 
 
 def _first(shingles: pa.Array, lengths: pa.Array) -> pa.Array:
@@ -237,57 +177,32 @@ def _first(shingles: pa.Array, lengths: pa.Array) -> pa.Array:
                     pa.list_(pa.int64()))
 
 
-def class_links(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Links ``a``, ``b`` that connect exactly the classes that similar pairs connect."""
-    tasks = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bits = max(8, tasks.bit_length())
+def class_links(docs: DataFrame, shingles: int, text: str = "text") -> DataFrame:
+    """Links ``a``, ``b`` that connect exactly the classes that similar pairs connect.
+
+    ``shingles`` is their number in all documents, which decides how finely the work is divided.
+    """
+    bits = max(8, (shingles // RANGE_SHINGLES).bit_length())
     kept = "hashes binary, known binary, sets binary, classes binary, sizes binary"
     candidates = stored(
         _chunks(docs, text, bits)
         .groupBy("bucket").applyInArrow(_shared, f"chunk long, {kept}")
-        .groupBy("chunk").applyInArrow(_candidates, "class binary, size long, shingles binary, prefix int, shared int")
-        .dropDuplicates(["class"]), "candidates")  # a class may come from several chunks
-    begun = candidates.select("class", F.explode(F.arrow_udf(_first, "array<long>")("shingles", "prefix")).alias("shingle"))
-    least = begun.groupBy("shingle").agg(F.min("class").alias("least"), F.count("*").alias("classes")).where("classes > 1")
-    families = connected_components(begun.join(least, "shingle").select(F.col("class").alias("a"), F.col("least").alias("b")))
-    members = families.select(F.col("node").alias("class"), F.col("component").alias("family")) \
-        .union(families.select("component", "component").distinct())
-    blocks = members.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    rows = candidates.join(members.join(blocks, "family"), "class") \
-        .withColumn("block", F.pmod(F.xxhash64("class"), "blocks"))
-    everywhere = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
-    first = rows.withColumn("tile", F.explode(F.when(F.col("block") == 0, everywhere).otherwise(F.array("block")))) \
-        .withColumn("asks", F.col("tile") == F.col("block")).withColumn("group", F.lit(None).cast("binary"))
-    links = stored(_tiles(first, tasks), "first-links")
-
-    groups = connected_components(links)
-    large = rows.where("blocks > 1").join(groups.select(F.col("node").alias("class"), F.col("component").alias("group")), "class", "left") \
-        .withColumn("group", F.coalesce("group", "class"))
-    main = large.groupBy("family", "group").count().groupBy("family").agg(F.max_by("group", "count").alias("main"))
-    rest = large.join(main, "family").withColumn("asks", F.col("group") != F.col("main"))
-    asking = rest.where("asks").groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("askers"))
-    rest = rest.join(asking, "family").withColumn("set", F.pmod(F.xxhash64("class", F.lit(1)), "askers"))
-    # A tile is one set of askers against one block.
-    askers = rest.where("asks").withColumn("other", F.explode(everywhere)).withColumn("tile", F.col("set") * F.col("blocks") + F.col("other"))
-    asked = rest.withColumn("set", F.explode(F.sequence(F.lit(0).cast("long"), F.col("askers") - 1))) \
-        .withColumn("tile", F.col("set") * F.col("blocks") + F.col("block")).withColumn("asks", F.lit(False))
-    return links.union(_tiles(askers.drop("other").unionByName(asked), tasks))
+        .groupBy("chunk").applyInArrow(_candidates, "class binary, size long, shingles binary, prefix int, shared int"),
+        "candidates")  # a class may come from several chunks
+    begun = candidates.select(F.explode(F.arrow_udf(_first, "array<long>")("shingles", "prefix")).alias("key"), F.col("class").alias("node"))
+    return family_links(candidates, links_by_key(begun), _compare)
 
 
 def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
     """Group documents whose five-word shingle sets have a Jaccard similarity of 0.75 or more.
 
-    Returns each row of ``docs`` without ``text``, with ``n_shingles`` and
-    ``component_id``, the smallest ``doc_id`` reachable by links.  Words are
-    runs between white space with A-Z in lower case.  A text of one to four
-    words has one shingle; NULL and blank texts have none and are linked
-    with nothing.  Repeated rows and ids stay rows of their own.  NULL ids
-    are never the smallest.
+    Returns for each row of ``docs`` its columns but for ``text`` in the struct
+    ``doc``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` reachable by
+    links.  Words are runs between white space with A-Z in lower case.  A text
+    of one to four words has one shingle; NULL and blank texts have none and
+    are linked with nothing.  Repeated rows and ids stay rows of their own.
+    NULL ids are never the smallest.
     """
     classes = stored(shingle_classes(docs, text), "shingle-classes")
-    groups = connected_components(class_links(docs, text)).withColumnRenamed("node", "class")
-    ids = classes.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("least")) \
-        .join(groups, "class", "left").withColumn("component", F.coalesce("component", "class"))
-    named = ids.select("class", "component").join(ids.groupBy("component").agg(F.min("least").alias("component_id")), "component")
-    return classes.join(named.select("class", "component_id"), "class", "left").drop("class") \
-        .withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    shingles = classes.agg(F.sum("n_shingles")).first()[0] or 0
+    return grouped_documents(classes, class_links(docs, shingles, text))

@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import (
     curve_packing,
+    filter_audit,
     importance,
     license_scan,
     near_duplicates,
+    plane_clusters,
     prefix_tokens,
     quality_rules,
+    super_minhash,
     token_files,
     warc_files,
 )
@@ -103,4 +106,26 @@ def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's group of near copies."""
-    return near_duplicates.near_duplicates(documents(spark, tables_dir, "doc_id", "text"))
+    return near_duplicates.near_duplicates(documents(spark, tables_dir, "doc_id", "text")) \
+        .select("doc.doc_id", "n_shingles", "component_id")
+
+
+def clustered_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding's cluster, exact distance and final centroid."""
+    found = plane_clusters.cluster_vectors(spark.read.parquet(table_path(tables_dir, "embeddings")))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ",").cast("binary"), 256)
+    return found.select("row.vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def audited_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document filter removes in each language, for every order of the filters."""
+    judged = filter_audit.judge(documents(spark, tables_dir, "doc_id", "lang", "text"), F.coalesce("lang", F.lit("")))
+    known = labels(spark, tables_dir).groupBy("doc_id").agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
+    return filter_audit.audit(judged.join(known, "doc_id", "left"),
+                              {"good_lost": F.col("quality") == 1, "toxic_lost": F.col("toxic") == 1})
+
+
+def near_copies_by_signature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's group of close copies, and whether it is the one to keep."""
+    return super_minhash.near_copies(documents(spark, tables_dir, "doc_id", "text")) \
+        .select("doc.doc_id", "n_shingles", "component_id", "kept")

@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2_000_000  # text handled at a time; a longer text is handled alone
+SLICE_BYTES = 500_000  # text handled at a time; a longer text is handled alone
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(32)
 
@@ -41,7 +41,11 @@ BLANK_SEPARATED = byte_values(WHITE_SPACE)
 LETTERS_AND_DIGITS = byte_values(bytes([*range(0, 48), *range(58, 65), *range(91, 97), *range(123, 128)]))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
+def _usual_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _powers(SLICE_BYTES)
+
+
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     inverse = np.uint64(pow(int(_BASE), -1, 1 << 64))
     both = []
@@ -75,7 +79,7 @@ def _hash_bytes(data: np.ndarray, offsets: np.ndarray, values: np.ndarray) -> Wo
     size = len(data)
     if size == 0:
         return Words(np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64))
-    powers, inverse = _powers(1 << max(21, int(size).bit_length()))
+    powers, inverse = _usual_powers() if size <= SLICE_BYTES else _powers(size)  # tables for a long text are not kept
     value = values[data]
     inside = value != 0
     starts, ends = inside.copy(), inside.copy()
@@ -106,7 +110,7 @@ def ngram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     count = max(0, len(hashes) - n + 1)
     total = np.zeros(count, np.uint64)
     for i in range(n):
-        total += hashes[i:i + count] * _powers(1 << 21)[0][i + 1]
+        total += hashes[i:i + count] * _usual_powers()[0][i + 1]
     return mix(total)
 
 
@@ -125,3 +129,25 @@ def shingle_sets(words: Words, n: int) -> Iterator[np.ndarray]:
             yield ngram_hashes(words.hashes[lo:hi], hi - lo) ^ np.uint64(hi - lo)
         else:
             yield np.zeros(0, np.uint64)
+
+
+def set_digest(hashes: np.ndarray) -> bytes | None:
+    """16 bytes that tell a set of distinct hashes from others; none for an empty set."""
+    if not len(hashes):
+        return None
+    return np.array([mix(hashes).sum(), mix(hashes ^ np.uint64(0x5555)).sum() + np.uint64(len(hashes))]).tobytes()
+
+
+def pack_ascending(values: np.ndarray) -> bytes:
+    """Ascending values of up to 56 bits as bytes that shuffles compress well.
+
+    Gaps are small, so their high bytes, stored side by side, are nearly all zero.
+    """
+    return np.diff(values, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8)[:, :7].T.tobytes()
+
+
+def unpack_ascending(data: bytes) -> np.ndarray:
+    """The values that ``pack_ascending`` was given."""
+    gaps = np.zeros((len(data) // 7, 8), np.uint8)
+    gaps[:, :7] = np.frombuffer(data, np.uint8).reshape(7, -1).T
+    return np.cumsum(gaps.view(np.uint64).ravel(), dtype=np.uint64)
