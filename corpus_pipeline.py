@@ -38,7 +38,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     key = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"))
     groups = near_duplicates.near_duplicates(docs.select(key.alias("doc_id"), "text"))
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_key"))
+    first = groups.where(F.col("doc.doc_id") == F.col("component_id")).select(F.col("doc.doc_id").alias("_key"))
     return docs.withColumn("_key", key).join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
 
 
