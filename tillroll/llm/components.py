@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.hot_keys import join_by_frequency
+from tillroll.llm.hot_keys import join_by_frequency, tasks_for
 from tillroll.llm.storage import stored
 
 
@@ -20,7 +20,14 @@ def _star(links: DataFrame, large: bool, count: int) -> DataFrame:
     near = join_by_frequency(both, least, "a", "links", count)
     moved = near.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")) if large else \
         near.select("b", "least").union(least.select("a", "least")).toDF("a", "b")
-    return stored(moved.where("a > b").distinct(), "links")
+    return stored(moved.where("a > b").distinct().coalesce(tasks_for(count)), "links")
+
+
+def _settled(links: DataFrame, count: int) -> bool:
+    """True if every node hangs on one node that hangs on none."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(links.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")) \
+        .where("up > 1 OR up = 1 AND down = 1").coalesce(tasks_for(count)).count() == 0
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -33,13 +40,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     is written to shared storage.
     """
     links = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct(), "links")
-    state = None
-    while True:
-        now = tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first())
-        if now == state or now[0] == 0:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        state = now
-        links = _star(_star(links, large=True, count=now[0]), large=False, count=now[0])
+    count = links.count()
+    while not _settled(links, count):
+        links = _star(_star(links, large=True, count=count), large=False, count=count)
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
 
 def links_by_key(rows: DataFrame) -> DataFrame:

@@ -130,7 +130,7 @@ def family_links(candidates: DataFrame, links: DataFrame, compare: Compare, key:
     askers = rest.where("asks").withColumn("other", F.explode(everywhere)).withColumn("tile", F.col("set") * F.col("blocks") + F.col("other"))
     asked = rest.withColumn("set", F.explode(F.sequence(F.lit(0).cast("long"), F.col("askers") - 1))) \
         .withColumn("tile", F.col("set") * F.col("blocks") + F.col("block")).withColumn("asks", F.lit(False))
-    return found.union(_compare_tiles(askers.select(columns).union(asked.select(columns)), compare))
+    return groups.toDF("a", "b").union(_compare_tiles(askers.select(columns).union(asked.select(columns)), compare))
 
 
 def grouped_documents(classes: DataFrame, links: DataFrame) -> DataFrame:
