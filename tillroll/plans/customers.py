@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.text import to_time
 from tillroll.operators.cleaning import clean_report_labels, drop_blank_keys, narrow, parse_measures
 from tillroll.operators.ordering import order_by_key, order_by_measure
+from tillroll.operators.ranking import rank_cutoffs, rank_score
+from tillroll.sources.storage import stored
 
 CREDIT_NOTE = "C"  # first letter of a credit note's number
 
@@ -79,3 +81,38 @@ def customer_retention(tx: DataFrame) -> DataFrame:
             F.date_format("cohort", "yyyy-MM").alias("cohort_month"), "month_number", "cohort_size",
             F.coalesce("active_customers", F.lit(0)).cast("long").alias("active_customers"),
             (F.coalesce("active_customers", F.lit(0)) / F.col("cohort_size")).alias("retention"))
+
+
+def customer_rfm_scores(tx: DataFrame, parts: int = 5) -> DataFrame:
+    """Score each customer with a sale from 1 to ``parts`` by recency, frequency and value of purchases.
+
+    A score says how many of all customers do strictly worse, so equal
+    values score equally.  Totals are taken by invoice first, so a customer
+    with a large part of all lines is spread over many tasks.  The scores
+    need only ``parts - 1`` exact cutoffs of each measure, not a rank of each
+    customer.
+    """
+    m = parse_measures(narrow(tx, "customer_id", "invoice_no", "quantity", "invoice_date", "unit_price")).withColumn("time", to_time("invoice_date"))
+    finite = lambda c: F.abs(F.col(c)) < float("inf")  # NaN counts as larger than all numbers
+    valid = m.where("customer_id <> '' AND invoice_no <> '' AND time IS NOT NULL").where(finite("qty") & finite("price"))
+    invoices = valid.groupBy("customer_id", "invoice_no").agg(
+        F.max(F.when(F.col("qty") > 0, F.col("time").cast("date"))).alias("last"), F.sum(F.col("qty") * F.col("price")).alias("revenue"))
+    totals = stored(invoices.groupBy("customer_id").agg(
+        F.max("last").alias("last"), F.count("last").alias("invoice_count"), F.round(F.sum("revenue"), 2).alias("revenue")).where("last IS NOT NULL"), "customers")
+    latest = totals.agg(F.max("last")).first()[0]
+    scored = totals.withColumn("days_since_last", F.date_diff(F.lit(latest).cast("date"), "last")).withColumn("recent", -F.col("days_since_last"))
+    cutoffs = rank_cutoffs(scored, ["recent", "invoice_count", "revenue"], parts)
+    return scored.select("customer_id", "days_since_last", "invoice_count", "revenue",
+                         rank_score("recent", cutoffs["recent"]).alias("recency_score"),
+                         rank_score("invoice_count", cutoffs["invoice_count"]).alias("frequency_score"),
+                         rank_score("revenue", cutoffs["revenue"]).alias("monetary_score"))
+
+
+def products_often_returned(tx: DataFrame) -> DataFrame:
+    """Products by the share of sold units that come back, highest first; products never sold come last."""
+    m = parse_measures(narrow(tx, "description", "quantity"))
+    units = lambda sign: F.sum(F.greatest(sign * F.col("units").cast("long"), F.lit(0)))
+    totals = drop_blank_keys(m, "description").where("units <> 0").groupBy("description").agg(
+        units(1).alias("units_sold"), units(-1).alias("units_returned"))
+    share = F.when(F.col("units_sold") > 0, F.col("units_returned") / F.col("units_sold"))
+    return totals.withColumn("returned_share", share).orderBy(F.col("returned_share").desc_nulls_last(), "description")

@@ -1,13 +1,13 @@
 """Small path helpers for job outputs, on Spark's Hadoop file system.
 
-Only metadata calls (exists, list) run on Spark's driver; data never does.
+Folder checks (exists, list) run on Spark's driver; data never does.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class OutputExistsError(FileExistsError):
@@ -69,3 +69,14 @@ def shared_work_dir(spark: SparkSession) -> str:
 def fresh_run_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder name under the shared work folder."""
     return f"{shared_work_dir(spark)}/tillroll-runs/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new shared folder and return it read back.
+
+    Later steps then start from the written copy: nothing above it runs
+    again, and a lost executor takes no part of it along.
+    """
+    path = fresh_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

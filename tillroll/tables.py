@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.cleaning import parse_measures as typed_measures
-from tillroll.plans import customers, jobs, rejected, reports, summaries
+from tillroll.plans import baskets, customers, jobs, rejected, reports, summaries
 from tillroll.sources.storage import fresh_run_dir
 from tillroll.sources.transactions import ingest_transactions as write_transactions
 from tillroll.sources.transactions import read_lines, read_staged, read_transactions
@@ -171,6 +171,21 @@ def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.customer_retention(line_transactions(spark, tables_dir))
 
 
+def customer_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Known customers scored by recency, frequency and value of their purchases."""
+    return customers.customer_rfm_scores(line_transactions(spark, tables_dir))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products that often share an invoice."""
+    return baskets.products_bought_together(line_transactions(spark, tables_dir))
+
+
+def products_often_returned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products by the share of sold units that come back."""
+    return customers.products_often_returned(line_transactions(spark, tables_dir))
+
+
 def rejected_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Set aside every export line that a report leaves out, with the reason."""
     return rejected.rejected_lines_job(export_lines(spark, tables_dir), fresh_run_dir(spark, "rejected-lines"))
