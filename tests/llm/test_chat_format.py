@@ -5,7 +5,7 @@ import hashlib
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tillroll.llm.chat_format import escape, format_conversations, format_turn, read_conversations, read_turn, text_part, unescape
+from tillroll.llm.chat_format import escape, format_conversations, format_turn, read_conversations, read_parts, read_turn, text_part, unescape
 
 PIECES = st.lists(st.sampled_from(["\\", "###", "</turn>", "<|image:", "0|>", " ", "\n", "a", ": ", "#", "Assistant"]), max_size=12)
 
@@ -22,6 +22,21 @@ def test_turns_are_reversible(role, first, second):
     assert unescape(formatted[start:end]) == first + second
 
 
+@given(st.lists(PIECES.map("".join) | st.sampled_from(["image", "audio", "document"]).map(lambda kind: (kind,)), max_size=6))
+def test_texts_and_attachments_come_back(items):
+    parts = [{"type": item[0]} if isinstance(item, tuple) else {"type": "text", "text": item} for item in items]
+    formatted, start, end, attachments = format_turn("user", parts)
+    want, number = [""], 0
+    for item in items:
+        if isinstance(item, tuple):
+            want += [number, ""]
+            number += 1
+        else:
+            want[-1] += item
+    assert read_parts(formatted[start:end]) == [part for part in want if part != ""]
+    assert read_turn(formatted)[1] == "".join(part if isinstance(part, str) else f"<|{attachments[part].kind}:{part}|>" for part in want)
+
+
 def test_attachments():
     parts = [{"type": "text", "text": "see <|image:0|> "}, {"type": "image", "uri": "a.png", "tokens": 256},
              {"type": "document", "uri": "b.pdf", "tokens": None}, {"type": "text", "text": None}]

@@ -40,6 +40,22 @@ def test_resampling_on_held_out_labels(docs):
     assert {r.draw for r in importance.resample(weighed, labels, 100).collect()} == set(draws[:100])
 
 
+def test_weights_by_a_plain_count(spark):
+    rng = random.Random(6)
+    rows = [(i, " ".join(rng.choice(["ra", "to", "mi", "sel"] if i % 2 else ["mi", "un", "sel"]) for _ in range(30)), i % 2) for i in range(40)]
+    grams = lambda text: [*text.split(), *[(a, b) if a != b else "again" for a, b in zip(text.split(), text.split()[1:])]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int").withColumn("noise", F.lit("kept"))
+    fitted = {r.doc_id for r in docs.where("quality = 1").where(~importance.held_out()).collect()}
+    raw, target = Counter(), Counter()
+    for doc_id, text, _ in rows:
+        raw.update(grams(text))
+        target.update(grams(text) if doc_id in fitted else [])
+    chance = lambda gram: (raw[gram] + 1) / (raw.total() + importance.SLOTS)
+    ratio = lambda gram: math.log((target[gram] + importance.PRIOR * chance(gram)) / (target.total() + importance.PRIOR)) - math.log(chance(gram))
+    for r in importance.weigh_documents(docs.drop("quality"), docs.select("doc_id", "quality")).collect():
+        assert r.log_weight == pytest.approx(sum(map(ratio, grams(r.text)))) and r.noise == "kept"
+
+
 def test_toxic_documents_are_no_good_examples(docs):
     labels = docs.select("doc_id", F.lit(1).alias("quality"), (1 - F.col("quality")).alias("toxic"))
     weighed = importance.weigh_documents(docs.drop("quality"), labels).drop("text").cache()
@@ -102,7 +118,7 @@ def test_fingerprints(spark):
     assert (same.alike, same.equal, same.n) == (1, True, 1) and (empty.alike, empty.equal) == (1, True) and half.alike == 0
     parts = sketched.limit(1).select(F.explode(F.array("a", "b")).alias("sketch")).withColumn("key", F.lit(1))
     whole = sketched.limit(1).select(fp.merged("a", "b").alias("s")).first().s
-    assert fp.merge_sketches(parts, "key").first().sketch == whole
+    assert fp.merge_sketches(parts.union(parts), "key").first().sketch == whole
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -127,6 +143,13 @@ def test_pipeline_stages(spark, data_dir):
     assert corpus_pipeline.STAGES[-1][1](spark, docs, sf).agg(F.count_distinct("doc.doc_id")).first()[0] == docs.select("doc_id").where("doc_id is not null").distinct().count()
 
 
+def test_pipeline_without_documents(spark, data_dir, tmp_path):
+    for name in ("documents", "labels"):
+        table = spark.read.parquet(str(data_dir / "sf0.001" / f"{name}.parquet"))
+        table.limit(0).withColumn("draw", F.lit(1)).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
 def test_nothing_to_select_from(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string")
     labels = spark.createDataFrame([], "doc_id long, quality int")

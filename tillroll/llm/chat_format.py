@@ -22,6 +22,7 @@ TURN = "### {role}: "
 END = " </turn>\n"
 #: Strings that steer the template.  Inside texts a backslash goes before them, and before backslashes that lead to one.
 _CONTROL = re.compile(r"(\\*)(###|</turn>|<\|(?:image|audio|document):)")
+_PLACEHOLDER = re.compile(r"(\\*)<\|(?:image|audio|document):(\d+)\|>")
 _ESCAPED = re.compile(r"(\\+)(###|</turn>|<\|(?:image|audio|document):)")
 
 PART = "struct<type:string,text:string,uri:string,tokens:long>"
@@ -36,6 +37,22 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(lambda m: m[1][:len(m[1]) // 2] + m[2], text)
 
 
+def before_placeholder(text: str) -> str:
+    """An escaped text with the backslashes at its end doubled: an even number of them leaves a placeholder in force."""
+    plain = text.rstrip("\\")
+    return plain + text[len(plain):] * 2
+
+
+def read_parts(content: str) -> list[str | int]:
+    """The texts of a turn's content and the numbers of its attachments, in order."""
+    parts, start = [], 0
+    for found in _PLACEHOLDER.finditer(content):
+        if len(found[1]) % 2 == 0:
+            parts += [unescape(content[start:found.start()]) + found[1][::2], int(found[2])]
+            start = found.end()
+    return [part for part in [*parts, unescape(content[start:])] if part != ""]
+
+
 class Attachment(NamedTuple):
     """A part that is not text: its place among the turn's attachments, kind, address and tokens."""
 
@@ -88,7 +105,7 @@ def format_turn(role: str | None, parts: list[dict] | None) -> tuple[str, int, i
         if len(visitor.attachments) == known:
             plain += text
         else:
-            content += [escape(plain), text]
+            content += [before_placeholder(escape(plain)), text]
             plain = ""
     body = "".join([*content, escape(plain)])
     head = TURN.format(role=json.dumps(role or "", ensure_ascii=False)[1:-1].replace(":", "\\u003a"))

@@ -38,13 +38,14 @@ def merged(a: Column | str, b: Column | str) -> Column:
 def merge_sketches(parts: DataFrame, key: str, column: str = "sketch") -> DataFrame:
     """One sketch for all parts of each ``key``; a key may have any number of parts.
 
-    Each task passes on only its ``SIZE`` smallest hashes of a key.  Keys whose
-    parts are all empty have an empty sketch.
+    A hash that stands in many parts is passed on once.  Each task then passes
+    on only its ``SIZE`` smallest hashes of a key.  Keys whose parts are all empty
+    have an empty sketch.
     """
     smallest = Window.partitionBy(key).orderBy(F.col("hash").asc_nulls_last())
     return (
-        parts.select(key, F.explode_outer(column).alias("hash"))
-        .withColumn("rank", F.dense_rank().over(smallest)).where(F.col("rank") <= SIZE)
+        parts.select(key, F.explode_outer(column).alias("hash")).distinct()
+        .withColumn("rank", F.row_number().over(smallest)).where(F.col("rank") <= SIZE)
         .groupBy(key).agg(F.sort_array(F.collect_set("hash")).alias(column))
     )
 

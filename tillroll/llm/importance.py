@@ -126,13 +126,13 @@ def weigh_documents(docs: DataFrame, labels: DataFrame, text: str = "text") -> D
     """``docs`` with ``log_weight`` and ``draw``, the log weight with Gumbel noise.
 
     The noise hangs on the row's id and text, so a task that runs again draws
-    the same.  ``draw`` is a whole number of millionths.
+    the same.  ``draw`` is a whole number of millionths.  Columns of ``docs`` that
+    have these two names are replaced.
     """
     ratios = fit_models(docs, labels, text)
     chance = (F.shiftrightunsigned(F.xxhash64("doc_id", text, F.lit("gumbel")), 11) + 0.5) / float(1 << 53)
     return docs.withColumn("log_weight", log_weight(F.col(text), ratios)) \
-        .withColumn("noise", -F.log(-F.log(chance))) \
-        .withColumn("draw", F.round((F.col("log_weight") + F.col("noise")) * 1e6).cast("long")).drop("noise")
+        .withColumn("draw", F.round((F.col("log_weight") - F.log(-F.log(chance))) * 1e6).cast("long"))
 
 
 def least_draw(weighed: DataFrame, labels: DataFrame, count: int | None = None) -> int | None:

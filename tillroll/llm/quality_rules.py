@@ -147,16 +147,15 @@ def choose_cutoffs(labelled: DataFrame, stratum: str = "lang") -> DataFrame:
     )
 
 
-def judge(measured: DataFrame, labels: DataFrame, stratum: str = "lang", counted: DataFrame | None = None) -> DataFrame:
+def judge(measured: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
     """Add ``base_failed`` and ``kept`` to documents with ``measures``.
 
     ``labels`` has ``doc_id`` and ``quality``.  A document is kept if it passes
     the base rule and no accepted cutoff of its stratum rejects it.  The
-    measures are used twice: read ``measured`` from a written table, or give
-    one without texts as ``counted`` to choose the cutoffs on.  Documents with a
-    NULL id have no label; a NULL stratum is a stratum of its own.
+    measures are used twice: read ``measured`` from a written table.  Documents
+    with a NULL id have no label; a NULL stratum is a stratum of its own.
     """
-    labelled = (measured if counted is None else counted).select("doc_id", stratum, "measures").join(labels.select("doc_id", "quality"), "doc_id")
+    labelled = measured.select("doc_id", stratum, "measures").join(labels.select("doc_id", "quality"), "doc_id")
     # One row for each stratum and rule, and only strata with hundreds of labels have any.
     cutoffs = choose_cutoffs(labelled, stratum).collect()
     rejected = F.lit(False)

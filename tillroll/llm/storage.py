@@ -1,18 +1,5 @@
 """Intermediate tables in the cluster's shared folder."""
 
-from __future__ import annotations
+from tillroll.sources.storage import stored
 
-from pyspark.sql import DataFrame
-
-from tillroll.sources.storage import fresh_run_dir
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new shared folder and return it read back.
-
-    Later steps then start from the written copy: nothing above it runs
-    again, and a lost executor takes no part of it along.
-    """
-    path = fresh_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]
