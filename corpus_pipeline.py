@@ -7,7 +7,7 @@ shared storage and reads it back for the next.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import curve_packing, importance, near_duplicates, quality_rules
@@ -15,20 +15,24 @@ from tillroll.llm.queries import documents, labels, tokenizer_file
 from tillroll.llm.storage import stored
 
 
+def whole(docs: DataFrame) -> Column:
+    """A document's columns in one struct, so that no other column can clash with them."""
+    return F.struct(*[F.col(c) for c in docs.columns]).alias("doc")
+
+
 def keep_target_like(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents drawn by importance resampling."""
     known = labels(spark, sf_dir)
-    weighed = importance.weigh_documents(docs, known)
+    weighed = importance.weigh_documents(docs.select(whole(docs), "doc_id", "text"), known)
     # Only weights are written; texts are weighed once more, which gives the same draws.
     last = importance.least_draw(stored(weighed.select("doc_id", "log_weight", "draw"), "weights"), known)
-    return weighed.where(F.lit(False) if last is None else F.col("draw") >= last).select(docs.columns)
+    return weighed.where(F.lit(False) if last is None else F.col("draw") >= last).select("doc.*")
 
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    measured = quality_rules.with_measures(docs)
-    counted = stored(measured.select("doc_id", "lang", "measures"), "measures")
-    return quality_rules.judge(measured, labels(spark, sf_dir), counted=counted).where("kept").select(docs.columns)
+    measured = quality_rules.with_measures(docs.select(whole(docs), "doc_id", "lang", "text")).drop("text")
+    return quality_rules.judge(stored(measured, "measured"), labels(spark, sf_dir)).where("kept").select("doc.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +42,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     key = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"))
     groups = near_duplicates.near_duplicates(docs.select(key.alias("doc_id"), "text"))
-    first = groups.where(F.col("doc.doc_id") == F.col("component_id")).select(F.col("doc.doc_id").alias("_key"))
-    return docs.withColumn("_key", key).join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
+    first = groups.where(F.col("doc.doc_id") == F.col("component_id")).select(F.col("doc.doc_id").alias("key"))
+    return docs.select(whole(docs), key.alias("key")).join(first, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
