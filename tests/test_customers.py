@@ -79,6 +79,22 @@ def test_customer_retention(spark, data_dir):
     assert len(got) == len(want) and all(r.retention == r.active_customers / r.cohort_size for r in got)
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_sales_by_month_and_country(spark, data_dir, folder):
+    revenue, invoices, buyers = defaultdict(float), defaultdict(set), defaultdict(set)
+    for r in records(spark, data_dir, folder=folder):
+        quantity, price, time = bf.java_double(r["quantity"]), bf.java_double(r["unit_price"]), when(r["invoice_date"])
+        if r["country"] and quantity is not None and price is not None:
+            month = f"{time:%Y-%m}" if time else ""
+            for key in ((month, r["country"]), (month, None), (None, r["country"]), (None, None)):
+                revenue[key] += quantity * price
+                invoices[key] |= {r["invoice_no"]} - {""}
+                buyers[key] |= {r["customer_id"]} - {""}
+    got = tables.sales_by_month_and_country(spark, str(data_dir / folder)).collect()
+    assert {(r.month, r.country): (r.invoice_count, r.customer_count) for r in got} == {key: (len(invoices[key]), len(buyers[key])) for key in revenue}
+    assert len(got) == len(revenue) and all(r.revenue == pytest.approx(revenue[r.month, r.country], rel=1e-9, abs=1e-6, nan_ok=True) for r in got)
+
+
 def test_rejected_lines_add_up(spark, data_dir):
     sf = str(data_dir / "sf0.001")
     rejected = Counter(r.report for r in tables.rejected_lines_job(spark, sf).collect())

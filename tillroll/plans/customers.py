@@ -116,3 +116,19 @@ def products_often_returned(tx: DataFrame) -> DataFrame:
         units(1).alias("units_sold"), units(-1).alias("units_returned"))
     share = F.when(F.col("units_sold") > 0, F.col("units_returned") / F.col("units_sold"))
     return totals.withColumn("returned_share", share).orderBy(F.col("returned_share").desc_nulls_last(), "description")
+
+
+def sales_by_month_and_country(tx: DataFrame) -> DataFrame:
+    """Revenue, invoices and customers per month and country, with all subtotals.
+
+    A NULL month or country stands for all of them; the month of an invalid
+    date is empty.  Lines are summed by invoice and customer first, so that
+    subtotals are taken from far fewer rows.
+    """
+    m = parse_measures(narrow(tx, "country", "invoice_no", "customer_id", "quantity", "invoice_date", "unit_price"))
+    valid = drop_blank_keys(m, "country").where("qty IS NOT NULL AND price IS NOT NULL")
+    month = F.coalesce(F.date_format(to_time("invoice_date").cast("date"), "yyyy-MM"), F.lit(""))
+    invoices = valid.groupBy(month.alias("month"), "country", F.nullif("invoice_no", F.lit("")).alias("invoice"),
+                             F.nullif("customer_id", F.lit("")).alias("customer")).agg(F.sum(F.col("qty") * F.col("price")).alias("revenue"))
+    return invoices.cube("month", "country").agg(F.sum("revenue").alias("revenue"), F.count_distinct("invoice").alias("invoice_count"),
+                                                 F.count_distinct("customer").alias("customer_count"))

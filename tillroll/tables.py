@@ -186,6 +186,11 @@ def products_often_returned(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.products_often_returned(line_transactions(spark, tables_dir))
 
 
+def sales_by_month_and_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, invoices and customers per month and country, with subtotals."""
+    return customers.sales_by_month_and_country(line_transactions(spark, tables_dir))
+
+
 def rejected_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Set aside every export line that a report leaves out, with the reason."""
     return rejected.rejected_lines_job(export_lines(spark, tables_dir), fresh_run_dir(spark, "rejected-lines"))
