@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 from tillroll.llm.library_tokens import load_encoder, slices
 from tillroll.llm.storage import stored
 from tillroll.llm.words import mix
+from tillroll.llm.worker_memory import free_large_buffers
 
 BITS = 10  # cells along each side of the cube: 2 ** BITS
 DIMENSIONS = 3
+SLICE_CHARS = 500_000  # text encoded at a time
 SPREAD = 0.25  # mean projections beyond this lie in the outermost cells
 
 
@@ -114,11 +116,12 @@ def pack_documents(
 
     @F.arrow_udf("ids binary, place long")
     def placed(texts: pa.Array) -> pa.Array:
+        free_large_buffers()
         encoder, end = load_encoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
         numbers = np.arange(1, vocabulary * DIMENSIONS + 1, dtype=np.uint64)
         signs = ((mix(numbers) >> np.uint64(63)).astype(np.float32) * 2 - 1).reshape(-1, DIMENSIONS)
         ids, places = [], [np.zeros(0, np.int64)]
-        for part in slices(texts.to_pylist()):
+        for part in slices(texts.to_pylist(), SLICE_CHARS):
             found = [np.frombuffer(data + end, "<u4") for data in encoder.encode(part)]
             places.append(curve_places(found, signs))
             ids.extend(data.astype(kind).tobytes() for data in found)
@@ -133,6 +136,7 @@ def pack_documents(
     schema = encoded.select("doc").schema.simpleString().removeprefix("struct<").removesuffix(">")
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_large_buffers()
         first = TaskContext.get().partitionId() << 32
         rows: dict[int, tuple] = {}
 

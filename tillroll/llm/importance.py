@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.words import Words, byte_values, mix, ngram_hashes, word_slices
+from tillroll.llm.worker_memory import free_large_buffers
 
 SLOTS = 1 << 16
 PRIOR = 10 * SLOTS  # n-grams drawn from the raw model that the target model starts with
@@ -40,6 +41,7 @@ def _slots(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 def text_slots(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Yield ``(from_row, to_row, slots, rows)``: n-grams of letters and digits, and of other signs."""
+    free_large_buffers()
     for (row, to, words), (_, _, signs) in zip(word_slices(texts, _LETTERS), word_slices(texts, _SIGNS)):
         a, b = _slots(words), _slots(signs)
         yield row, to, np.concatenate([a[0], b[0]]), np.concatenate([a[1], b[1]])
