@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.cleaning import parse_measures as typed_measures
-from tillroll.plans import baskets, customers, jobs, rejected, reports, summaries
+from tillroll.plans import baskets, customers, jobs, prices, rejected, reports, sequences, spellings, summaries
 from tillroll.sources.storage import fresh_run_dir
 from tillroll.sources.transactions import ingest_transactions as write_transactions
 from tillroll.sources.transactions import read_lines, read_staged, read_transactions
@@ -191,6 +191,21 @@ def sales_by_month_and_country(spark: SparkSession, tables_dir: str) -> DataFram
     return customers.sales_by_month_and_country(line_transactions(spark, tables_dir))
 
 
+def unusual_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line items priced far from their product's usual price."""
+    return prices.unusual_prices(line_transactions(spark, tables_dir))
+
+
+def misspelled_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of product descriptions at most two typing errors apart."""
+    return spellings.misspelled_products(line_transactions(spark, tables_dir))
+
+
+def purchase_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products that at least half of all customers buy one after another."""
+    return sequences.purchase_sequences(line_transactions(spark, tables_dir))
+
+
 def rejected_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Set aside every export line that a report leaves out, with the reason."""
     return rejected.rejected_lines_job(export_lines(spark, tables_dir), fresh_run_dir(spark, "rejected-lines"))
