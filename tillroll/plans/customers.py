@@ -42,6 +42,13 @@ def revenue_net_of_credit_notes(tx: DataFrame) -> DataFrame:
     return order_by_key(valid.groupBy("country").agg(F.sum(quantity * F.col("price")).alias("revenue")), "country")
 
 
+def customer_moves(tx: DataFrame) -> DataFrame:
+    """Dated lines of known customers and products with their ``units`` and ``time``."""
+    m = parse_measures(narrow(tx, "line_id", "customer_id", "stock_code", "quantity", "invoice_date"))
+    return m.withColumn("time", to_time("invoice_date")).where(
+        "customer_id <> '' AND stock_code <> '' AND units IS NOT NULL AND time IS NOT NULL")
+
+
 def returns_matched_to_sales(tx: DataFrame) -> DataFrame:
     """Each returned line with the customer's latest earlier sale of that product.
 
@@ -49,9 +56,7 @@ def returns_matched_to_sales(tx: DataFrame) -> DataFrame:
     each return looks back to the last sale, one at the same time included.
     Returns without a sale stay, with NULLs.
     """
-    m = parse_measures(narrow(tx, "line_id", "customer_id", "stock_code", "quantity", "invoice_date"))
-    moves = m.withColumn("time", to_time("invoice_date")).where(
-        "customer_id <> '' AND stock_code <> '' AND units <> 0 AND time IS NOT NULL")
+    moves = customer_moves(tx).where("units <> 0")
     so_far = Window.partitionBy("customer_id", "stock_code").orderBy("time", F.col("units") < 0, "line_id") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sale = F.last(F.when(F.col("units") > 0, F.struct("line_id", "time")), ignorenulls=True).over(so_far)
