@@ -9,6 +9,7 @@ the state holds a fixed span of time, not the whole history.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from io import BytesIO
 
 import numpy as np
 import pandas as pd
@@ -24,32 +25,87 @@ from tillroll.streaming.running_reports import LINES_SCHEMA, _trigger
 DAY = 86_400
 WAIT = 60 * DAY * 1_000_000  # a sale may arrive so many microseconds after its return
 REACH = 365 * DAY * 1_000_000  # or so many before it
+SPAN = REACH + WAIT + 1  # arrivals that one return can match
+# Pairs of customer and product share this many entries of state.  An entry of its own
+# for each pair would cost a call of Python per pair.  Checkpoints rely on the number.
+BUCKETS = 512
 SETTLED = "return_line_id long, customer_id string, stock_code string, sale_line_id long, days_since_sale int"
-_MOVE = ["line_id", "time", "arrived", "units"]
+_PAIR = ["customer_id", "stock_code"]
+_MOVE = [*_PAIR, "line_id", "time", "arrived", "units"]
 
 
-def settle(key: tuple[str, str], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Settle the returns of one customer and product whose waiting time is over."""
+def last_reaching(values: np.ndarray, least: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """For each range ``start`` to ``end``, the last place whose value is at least ``least``, or -1.
+
+    Runs of values that are all too small are skipped by their maximum,
+    longest runs first, so a long range takes few steps.
+    """
+    largest = [values]  # of 1, 2, 4, ... values from each place on
+    while 1 << len(largest) <= (end - start).max(initial=0):
+        half = 1 << len(largest) - 1
+        largest.append(np.maximum(largest[-1][:-half], largest[-1][half:]))
+    for level in range(len(largest) - 1, -1, -1):
+        inside = np.flatnonzero(end - start >= 1 << level)
+        end = end.copy()
+        end[inside] -= (largest[level][end[inside] - (1 << level)] < least[inside]) << level
+    return np.where(end > start, end - 1, -1)
+
+
+def latest_sales(pair: np.ndarray, time: np.ndarray, arrived: np.ndarray, sales: np.ndarray, returns: np.ndarray) -> np.ndarray:
+    """Row of the latest sale that each return can match, or -1; ``sales`` and ``returns`` are rows.
+
+    Arrivals are cut into spans as long as those that a return can match.  So
+    it can match the end of one span and the start of the next, and each
+    part has one limit only.
+    """
+    best = np.full(len(returns), -1)
+    first = arrived[returns] - REACH
+    for later, sign in ((0, 1), (1, -1)):
+        rows = np.concatenate([sales, returns])
+        asks = np.arange(len(rows)) >= len(sales)
+        span = np.concatenate([arrived[sales] // SPAN, first // SPAN + later])
+        order = np.lexsort((asks, time[rows], span, pair[rows]))  # a sale at the time of a return comes first
+        asks, ordered, span = asks[order], rows[order], span[order]
+        before = np.cumsum(~asks) - ~asks  # sales in front of each row
+        opens = np.ones(len(rows), bool)
+        opens[1:] = (np.diff(pair[ordered]) != 0) | (np.diff(span) != 0)
+        start = np.maximum.accumulate(np.where(opens, before, 0))
+        sold, number = ordered[~asks], order[asks] - len(sales)
+        limit = first[number] if not later else first[number] + SPAN - 1
+        found = last_reaching(sign * arrived[sold], sign * limit, start[asks], before[asks])
+        number, found = number[found >= 0], sold[found[found >= 0]]
+        better = (best[number] < 0) | (time[found] > time[best[number]])
+        best[number[better]] = found[better]
+    return best
+
+
+def settle(key: tuple[int], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Settle the returns of one bucket whose waiting time is over."""
     now = state.getCurrentWatermarkMs() * 1000
-    held = [np.array(state.get, np.int64).T] if state.exists else []
-    moves = np.concatenate([np.zeros((0, len(_MOVE)), np.int64), *held, *[frame[_MOVE].to_numpy(np.int64) for frame in frames if len(frame)]])
-    line, time, arrived, units = moves.T
+    held = [pd.read_feather(BytesIO(state.get[0]))] if state.exists else []
+    moves = [*held, *[frame[_MOVE] for frame in frames if len(frame)]]
+    if not moves:
+        return
+    moves = pd.concat(moves, ignore_index=True)
+    line, time, arrived, units = (moves[name].to_numpy(np.int64) for name in _MOVE[2:])
     until = arrived + np.where(units < 0, WAIT, REACH + WAIT)  # a sale serves returns that still wait, too
-    rows = []
-    for row in np.flatnonzero((units < 0) & (until <= now)):
-        after = arrived - arrived[row]
-        fits = np.flatnonzero((units > 0) & (time <= time[row]) & (after >= -REACH) & (after <= WAIT))
-        sale = fits[time[fits].argmax()] if len(fits) else None
-        rows.append((line[row], *key, None if sale is None else line[sale],
-                     None if sale is None else time[row] // DAY - time[sale] // DAY))
+    due = np.flatnonzero((units < 0) & (until <= now))
+    if len(due):
+        pair = moves.groupby(_PAIR, sort=False).ngroup().to_numpy()
+        sale = latest_sales(pair, time, arrived, np.flatnonzero((units > 0) & np.isin(pair, pair[due])), due)
+        found = moves.loc[due, _PAIR].assign(
+            return_line_id=line[due], sale_line_id=pd.array(line[sale], "Int64"),
+            days_since_sale=pd.array(time[due] // DAY - time[sale] // DAY, "Int64").astype("Int32"))
+        found.loc[sale < 0, ["sale_line_id", "days_since_sale"]] = pd.NA
+        yield found[["return_line_id", *_PAIR, "sale_line_id", "days_since_sale"]]
     kept = (until > now) & (units != 0)
     if kept.any():
-        state.update(tuple(column.tolist() for column in moves[kept].T))
+        data = BytesIO()
+        moves[kept].reset_index(drop=True).to_feather(data)
+        state.update((data.getvalue(),))
         state.setTimeoutTimestamp(int(-(-until[kept].min() // 1000)))
     elif state.exists:
         state.remove()
-    found = pd.DataFrame(rows, columns=["return_line_id", "customer_id", "stock_code", "sale_line_id", "days_since_sale"])
-    yield found.astype({"return_line_id": "int64", "sale_line_id": "Int64", "days_since_sale": "Int32"})
 
 
 def start_settled_returns_stream(
@@ -76,9 +132,9 @@ def start_settled_returns_stream(
         (F.unix_date(F.col("time").cast("date")).cast("long") * DAY + seconds).alias("time"),
         F.unix_micros("line_id.arrived_at").alias("arrived"), F.col("units").cast("long").alias("units"))
     # Lines of one arrival time may lie in two batches; a second's delay keeps the later ones from being dropped as late.
-    settled = moves.withWatermark("arrived_at", "1 second").groupBy("customer_id", "stock_code").applyInPandasWithState(
-        settle, SETTLED, "line_id array<long>, time array<long>, arrived array<long>, units array<long>",
-        "append", GroupStateTimeout.EventTimeTimeout)
+    bucketed = moves.withColumn("bucket", F.pmod(F.xxhash64(*_PAIR), F.lit(BUCKETS)))
+    settled = bucketed.withWatermark("arrived_at", "1 second").groupBy("bucket").applyInPandasWithState(
+        settle, SETTLED, "moves binary", "append", GroupStateTimeout.EventTimeTimeout)
     writer = settled.writeStream.format("parquet").outputMode("append") \
         .option("checkpointLocation", checkpoint_dir).option("path", table_dir)
     return _trigger(writer, available_now, interval).start()
