@@ -8,7 +8,7 @@ delivery touches few partitions, and all others keep their files.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import FIELDS
@@ -41,25 +41,32 @@ def merge_deliveries(lines: DataFrame, path: str, invoice_digits: int = INVOICE_
     never replaced.  Deliveries may be merged one by one, several at once, in
     any order and again: the table ends up the same.
 
-    Only partitions that gain or lose records are written.  Their new contents
-    are complete in the shared work folder before the table is touched, and
-    a merge that was stopped can be run again.  One merge may run at a time.
+    Only partitions that gain or lose records are written.  Spark completes
+    their new contents beside the old ones before it puts them in place, and a
+    merge that was stopped can be run again.  One merge may run at a time.
     Keep ``invoice_digits`` as it was when the table was first written.
     """
     spark = lines.sparkSession
     # A line's id carries its arrival along while the line is parsed.
     arriving = lines.select(F.struct("line_id", "arrived_at").alias("line_id"), "line")
     new = read_transactions(arriving).select("line_id.line_id", *FIELDS, "line_id.arrived_at").withColumn("block", _block(invoice_digits))
-    new = stored(new, "arrived-records").withColumn("is_new", F.lit(True))
-    both = new
+    # One shuffle and one sort serve all steps: each window's keys begin those of the one before it.
+    item = ["block", "invoice_no", "stock_code"]
+    stays = F.col("block").startswith("day ") | (F.col("arrived_at") == F.max("arrived_at").over(Window.partitionBy(*item)))
     if path_exists(spark, path):
-        known = spark.read.schema(COLUMNS).parquet(path).join(new.select("block").distinct(), "block", "left_semi")
-        both = known.withColumn("is_new", F.lit(False)).unionByName(new.join(known.select("block", "line_id"), ["block", "line_id"], "left_anti"))
-    newest = F.max("arrived_at").over(Window.partitionBy("block", "invoice_no", "stock_code"))
-    stays = F.col("block").startswith("day ") | (F.col("arrived_at") == newest)
-    kept = stored(both.withColumn("stays", stays).where("stays").drop("stays"), "merged-records")
-    # Whatever an earlier record loses to is a new record that stays.
-    changed = kept.groupBy("block").agg(F.max("is_new").alias("changed")).where("changed").select("block")
-    kept.join(changed, "block", "left_semi").drop("is_new").repartition("block").sortWithinPartitions("block", "invoice_no", "line_id") \
+        new = stored(new, "arrived-records")
+        known = spark.read.schema(COLUMNS).parquet(path).join(F.broadcast(new.select("block").distinct()), "block", "left_semi")
+        both = known.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+        merged_before = F.col("is_new") & F.col("line_id").isNotNull() & ~F.min("is_new").over(Window.partitionBy(*item, "line_id"))
+        # Whatever an earlier record loses to is a new record that stays.
+        changed = F.max("is_new").over(Window.partitionBy("block"))
+        kept = both.repartition("block")
+        for test in (~merged_before, stays, changed):
+            kept = kept.withColumn("kept", test).where("kept")
+        kept = kept.drop("is_new", "kept")
+    else:
+        kept = new.repartition("block").withColumn("kept", stays).where("kept").drop("kept")
+    written = Observation()
+    kept.observe(written, F.collect_set("block").alias("blocks")) \
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("block").parquet(path)
-    return sorted(row.block for row in changed.collect())
+    return sorted(written.get.get("blocks", []))
