@@ -54,6 +54,7 @@ def last_reaching(values: np.ndarray, least: np.ndarray, start: np.ndarray, end:
 def latest_sales(pair: np.ndarray, time: np.ndarray, arrived: np.ndarray, sales: np.ndarray, returns: np.ndarray) -> np.ndarray:
     """Row of the latest sale that each return can match, or -1; ``sales`` and ``returns`` are rows.
 
+    The first of several sales at one time is taken.
     Arrivals are cut into spans as long as those that a return can match.  So
     it can match the end of one span and the start of the next, and each
     part has one limit only.
@@ -64,7 +65,7 @@ def latest_sales(pair: np.ndarray, time: np.ndarray, arrived: np.ndarray, sales:
         rows = np.concatenate([sales, returns])
         asks = np.arange(len(rows)) >= len(sales)
         span = np.concatenate([arrived[sales] // SPAN, first // SPAN + later])
-        order = np.lexsort((asks, time[rows], span, pair[rows]))  # a sale at the time of a return comes first
+        order = np.lexsort((-rows, asks, time[rows], span, pair[rows]))  # a sale at the time of a return comes first
         asks, ordered, span = asks[order], rows[order], span[order]
         before = np.cumsum(~asks) - ~asks  # sales in front of each row
         opens = np.ones(len(rows), bool)
@@ -74,7 +75,8 @@ def latest_sales(pair: np.ndarray, time: np.ndarray, arrived: np.ndarray, sales:
         limit = first[number] if not later else first[number] + SPAN - 1
         found = last_reaching(sign * arrived[sold], sign * limit, start[asks], before[asks])
         number, found = number[found >= 0], sold[found[found >= 0]]
-        better = (best[number] < 0) | (time[found] > time[best[number]])
+        known = best[number]
+        better = (known < 0) | (time[found] > time[known]) | ((time[found] == time[known]) & (found < known))
         best[number[better]] = found[better]
     return best
 
@@ -86,7 +88,7 @@ def settle(key: tuple[int], frames: Iterator[pd.DataFrame], state: GroupState) -
     moves = [*held, *[frame[_MOVE] for frame in frames if len(frame)]]
     if not moves:
         return
-    moves = pd.concat(moves, ignore_index=True)
+    moves = pd.concat(moves).sort_values("line_id", ignore_index=True)
     line, time, arrived, units = (moves[name].to_numpy(np.int64) for name in _MOVE[2:])
     until = arrived + np.where(units < 0, WAIT, REACH + WAIT)  # a sale serves returns that still wait, too
     due = np.flatnonzero((units < 0) & (until <= now))
