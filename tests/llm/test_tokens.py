@@ -10,7 +10,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from tillroll.llm import queries
-from tillroll.llm.curve_packing import cut, hilbert_keys, pack_documents, tail_lengths
+from tillroll.llm.curve_packing import BITS, SPREAD, curve_places, cut, hilbert_keys, pack_documents, tail_lengths
 from tillroll.llm.library_tokens import load_encoder
 from tillroll.llm.prefix_tokens import load_encoder as load_prefix_encoder
 from tillroll.llm.token_files import block_starts, read_index, read_tokens, write_token_files
@@ -135,3 +135,12 @@ def library_ids(file, text):
     if file not in _LIBRARY:
         _LIBRARY[file] = Tokenizer.from_file(file)
     return _LIBRARY[file].encode(text or "", add_special_tokens=False).ids
+
+
+def test_places_follow_each_documents_mean():
+    random = np.random.default_rng(3)
+    signs = random.choice([-1, 1], (50, 3)).astype(np.float32)
+    documents = [random.integers(0, 50, length).astype("<u4") for length in (1, 700, 2, 31, 1)]
+    cells = [np.clip((signs[ids].mean(axis=0) / SPREAD + 1) / 2 * (1 << BITS), 0, (1 << BITS) - 1) for ids in documents]
+    assert curve_places(documents, signs).tolist() == hilbert_keys(np.array(cells)).tolist()
+    assert curve_places([], signs).tolist() == []

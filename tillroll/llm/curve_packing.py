@@ -57,7 +57,13 @@ def hilbert_keys(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
 
 def curve_places(documents: list[np.ndarray], signs: np.ndarray) -> np.ndarray:
     """Hilbert keys of documents given by their ids; ``signs`` has a row of +1 and -1 for each id."""
-    means = np.array([signs[ids].mean(axis=0) for ids in documents]).reshape(-1, signs.shape[1])
+    if not documents:
+        return np.zeros(0, np.int64)
+    lengths = np.array([len(ids) for ids in documents])
+    # One sum over all documents for each number costs far less than a mean of each document.
+    ids, starts = np.concatenate(documents), np.cumsum(lengths) - lengths
+    sums = np.stack([np.add.reduceat(sign[ids], starts, dtype=np.float64) for sign in signs.T.copy()], axis=1)
+    means = (sums / lengths[:, None]).astype(np.float32)
     cells = (means / SPREAD + 1) / 2 * (1 << BITS)
     return hilbert_keys(np.clip(cells, 0, (1 << BITS) - 1))
 
