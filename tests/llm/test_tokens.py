@@ -1,17 +1,19 @@
 """Encoders, token files and packing against the tokenizer libraries."""
 
 import hashlib
+import random
 import zlib
 from collections import defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from tillroll.llm import queries
+from tillroll.llm import library_tokens, queries
 from tillroll.llm.curve_packing import BITS, SPREAD, curve_places, cut, hilbert_keys, pack_documents, tail_lengths
-from tillroll.llm.library_tokens import load_encoder
+from tillroll.llm.library_tokens import PartEncoder, load_encoder
 from tillroll.llm.prefix_tokens import load_encoder as load_prefix_encoder
 from tillroll.llm.token_files import block_starts, read_index, read_tokens, write_token_files
 from tillroll.sources.storage import OutputExistsError
@@ -39,6 +41,30 @@ def test_part_encoder_equals_library(tokenizer_dir, name):
     assert [np.frombuffer(ids, "<u4").tolist() for ids in load_encoder(file).encode(texts)] == want
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_parts_of_any_text_encode_alike(tokenizer_dir, monkeypatch, name):
+    monkeypatch.setattr(library_tokens, "KEPT_BYTES", 5000)
+    monkeypatch.setattr(library_tokens, "PARTS", 100)
+    # Texts made up for the test: white space of all kinds beside letters, marks and other characters.
+    pieces = [*" \n \n \t\r\x0b\x1c\x85\u00a0\u2003\u2028\u3000\0abZéßİΣς中。’”»°-_.,;:!?)]}*&%$#'(<|12²½\u0301", "'s", "the", "ing"]
+    draw = random.Random(5)
+    texts = ["".join(draw.choices(pieces, k=draw.randrange(60))) for _ in range(3000)] + [None]
+    tokenizer = Tokenizer.from_file(str(tokenizer_dir / name))
+    encoder = PartEncoder(tokenizer, spaces_count=name.startswith("byte"))
+    want = [e.ids for e in tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)]
+    found = [ids for start in range(0, len(texts), 500) for ids in encoder.encode(texts[start:start + 500])]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == want
+
+
+def test_a_word_is_encoded_once_whatever_marks_follow(tokenizer_dir):
+    encoder = PartEncoder(Tokenizer.from_file(str(tokenizer_dir / "byte_bpe_50k.json")), spaces_count=True)
+    model, words = encoder.model, []
+    encoder.model = SimpleNamespace(tokenize=lambda word: words.append(word) or model.tokenize(word))
+    encoder.encode(["More tea, tea. tea; cake\n", "More tea! cake"])
+    encoder.encode(["More cake."])
+    assert sorted(words) == ["More", "Ġcake", "Ġtea"]
+
+
 def test_piece_round_trip(spark, odd_dir, tokenizer_dir):
     library = sentencepiece.SentencePieceProcessor(model_file=str(tokenizer_dir / "piece_bpe_32k.model"))
     sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
